@@ -114,12 +114,14 @@ def nth_highest(df: DataFrame, n: int, order) -> DataFrame:
     return df.orderBy(*order).offset(n - 1).limit(1)
 
 
-SALARY_ORDER = (F.col("salary").desc(), F.col("employee_id").asc(), F.col("division_name").asc())
+def salary_order():
+    """Highest salary first; ties by employee id, then division name."""
+    return [F.col("salary").desc(), F.col("employee_id").asc(), F.col("division_name").asc()]
 
 
 def nth_highest_salary(employees: DataFrame, divisions: DataFrame, n: int = 3) -> DataFrame:
     """The employee with the n-th highest salary, with division, region and manager."""
-    pick = nth_highest(salary_pairs(employees, divisions), n, SALARY_ORDER)
+    pick = nth_highest(salary_pairs(employees, divisions), n, salary_order())
     out = with_manager(pick, employees)
     return out.select(F.col("employee_name").alias("name"), "salary", F.col("division_name").alias("division"),
                       F.col("division_region").alias("region"), "manager_id", "manager_name")
@@ -131,7 +133,7 @@ def nth_highest_salary_per_division(employees: DataFrame, divisions: DataFrame,
     ``row_number() <= n`` lets Spark keep only each partition's local top-n
     of every division before the shuffle.
     """
-    w = Window.partitionBy("division_id").orderBy(*SALARY_ORDER)
+    w = Window.partitionBy("division_id").orderBy(*salary_order())
     ranked = salary_pairs(employees, divisions).withColumn("_rn", F.row_number().over(w))
     pick = ranked.where(F.col("_rn") <= n).where(F.col("_rn") == n)
     out = with_manager(pick, employees)
