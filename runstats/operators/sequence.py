@@ -4,12 +4,15 @@ The events of one ``(id, source)`` pair are a file's events; their order is
 ``seq``, then ``utcTimeStamp``, then ``state``.  Nothing crosses files or
 runs.  Results over several files of a run are added per run afterwards.
 
-Exact copies are removed in the same shuffle that clusters a file's events:
-the events are hash-partitioned by ``(id, source)`` once, which satisfies
-both the de-duplication (a superset of those keys) and the per-file window,
-so each operator here costs a single shuffle of the events.  The shuffle key
-includes the file, so a run id shared by many files (such as a placeholder
-id) spreads over many tasks.
+Exact copies are removed first, by an aggregation that collapses copies
+map-side, so even a very large group of copies is reduced before any
+shuffle.  Order-dependent windows then run per *segment*: a file is cut into
+segments of ``2 ** SEGMENT_BITS`` consecutive positions (``seq >> SEGMENT_BITS``)
+and the window is partitioned by ``(id, source, segment)``.  What a window
+needs from earlier segments (the previous event, the latest start, how many
+occurrences came before) is taken from a one-row-per-segment summary, so a
+single file holding a large share of all events is spread over many tasks.
+Ordinary files have one segment and the carry-over step finds nothing to do.
 """
 
 from __future__ import annotations
@@ -19,30 +22,52 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from runstats.model import SPAN_END, SPAN_START
 from runstats.operators.events import EVENT_COLUMNS, ID, SEQ, SOURCE, STATE, TS, valid_events
 
+SEGMENT_BITS = 16
+SEGMENT = "_segment"
+
 
 def file_order() -> list[Column]:
     """Sort keys of events within a file."""
     return [F.col(SEQ), F.col(TS), F.col(STATE)]
 
 
-def file_window() -> Window:
-    return Window.partitionBy(ID, SOURCE).orderBy(*file_order())
+def _order_key() -> Column:
+    return F.struct(SEQ, TS, STATE)
 
 
 def file_events(events: DataFrame) -> DataFrame:
-    """Valid, de-duplicated events clustered by file."""
-    ev = valid_events(events).select(*EVENT_COLUMNS)
-    return ev.repartition(ID, SOURCE).dropDuplicates(list(EVENT_COLUMNS))
+    """Valid, de-duplicated events with their file segment."""
+    ev = valid_events(events).select(*EVENT_COLUMNS).dropDuplicates(list(EVENT_COLUMNS))
+    return ev.withColumn(SEGMENT, F.shiftright(F.col(SEQ), SEGMENT_BITS))
+
+
+def _segment_window(*extra) -> Window:
+    return Window.partitionBy(ID, SOURCE, *extra, SEGMENT).orderBy(*file_order())
+
+
+def _segments_before(*extra) -> Window:
+    """Earlier segments of the same file, for carrying values across segment boundaries."""
+    return (Window.partitionBy(ID, SOURCE, *extra).orderBy(SEGMENT)
+            .rowsBetween(Window.unboundedPreceding, -1))
 
 
 def transitions(events: DataFrame) -> DataFrame:
     """Each event that has a predecessor in its file, with the predecessor's state and the gap."""
-    w = file_window()
     ev = file_events(events)
-    t = ev.select(ID, SOURCE, SEQ, STATE, TS,
-                  F.lag(STATE).over(w).alias("from_state"), F.lag(TS).over(w).alias("_prev"))
-    return t.where(F.col("_prev").isNotNull()).select(
-        ID, SOURCE, SEQ, "from_state", F.col(STATE).alias("to_state"), (F.col(TS) - F.col("_prev")).alias("gap_ms"))
+    w = _segment_window()
+    local = ev.select(ID, SOURCE, SEQ, STATE, TS, SEGMENT,
+                      F.lag(STATE).over(w).alias("from_state"), F.lag(TS).over(w).alias("_prev"))
+    # The first event of a segment follows the last event of the previous non-empty segment.
+    last = ev.groupBy(ID, SOURCE, SEGMENT).agg(F.max(F.struct(SEQ, TS, STATE)).alias("_last"))
+    carry = last.select(ID, SOURCE, SEGMENT, F.last("_last", ignorenulls=True).over(_segments_before()).alias("_c"))
+    carry = carry.where(F.col("_c").isNotNull())
+    heads = local.where(F.col("_prev").isNull()).drop("from_state", "_prev").join(carry, [ID, SOURCE, SEGMENT])
+    heads = heads.select(ID, SOURCE, SEQ, STATE, TS, F.col("_c")[STATE].alias("from_state"),
+                         F.col("_c")[TS].alias("_prev"))
+    inner = local.where(F.col("_prev").isNotNull()).drop(SEGMENT)
+    t = inner.unionByName(heads)
+    return t.select(ID, SOURCE, SEQ, "from_state", F.col(STATE).alias("to_state"),
+                    (F.col(TS) - F.col("_prev")).alias("gap_ms"))
 
 
 def pair_spans(events: DataFrame, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
@@ -53,11 +78,32 @@ def pair_spans(events: DataFrame, start: str = SPAN_START, end: str = SPAN_END)
     an end with no earlier start gets NULL ``start_ms`` and ``span_ms``.
     """
     ev = file_events(events.where(F.col(STATE).isin(start, end)))
-    w = file_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_start = F.last(F.when(F.col(STATE) == F.lit(start), F.col(TS)), ignorenulls=True).over(w)
-    p = ev.select(ID, SOURCE, SEQ, STATE, TS, last_start.alias("start_ms"))
-    return p.where(F.col(STATE) == F.lit(end)).select(
-        ID, SOURCE, SEQ, "start_ms", F.col(TS).alias("end_ms"), (F.col(TS) - F.col("start_ms")).alias("span_ms"))
+    is_start = F.col(STATE) == F.lit(start)
+    w = _segment_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ev.select(ID, SOURCE, SEQ, STATE, TS, SEGMENT,
+                      F.last(F.when(is_start, F.col(TS)), ignorenulls=True).over(w).alias("start_ms"))
+    ends = local.where(F.col(STATE) == F.lit(end))
+    # An end with no start earlier in its segment takes the latest start of earlier segments.
+    seg = ev.groupBy(ID, SOURCE, SEGMENT).agg(F.max(F.when(is_start, _order_key())).alias("_ls"))
+    carry = seg.select(ID, SOURCE, SEGMENT, F.last("_ls", ignorenulls=True).over(_segments_before()).alias("_c"))
+    carry = carry.where(F.col("_c").isNotNull()).select(ID, SOURCE, SEGMENT, F.col("_c")[TS].alias("_carry"))
+    open_ends = ends.where(F.col("start_ms").isNull()).drop("start_ms").join(carry, [ID, SOURCE, SEGMENT], "left")
+    open_ends = open_ends.select(ID, SOURCE, SEQ, STATE, TS, F.col("_carry").alias("start_ms"))
+    matched = ends.where(F.col("start_ms").isNotNull()).drop(SEGMENT)
+    p = matched.unionByName(open_ends)
+    return p.select(ID, SOURCE, SEQ, "start_ms", F.col(TS).alias("end_ms"),
+                    (F.col(TS) - F.col("start_ms")).alias("span_ms"))
+
+
+def occurrences(events: DataFrame) -> DataFrame:
+    """Number each state's events 1, 2, ... per file in file order: adds ``occurrence``."""
+    ev = file_events(events)
+    local = ev.withColumn("_rn", F.row_number().over(_segment_window(STATE)))
+    counts = ev.groupBy(ID, SOURCE, STATE, SEGMENT).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(ID, SOURCE, STATE, SEGMENT,
+                            F.sum("_n").over(_segments_before(STATE)).alias("_off")).where(F.col("_off") > 0)
+    out = local.join(offsets, [ID, SOURCE, STATE, SEGMENT], "left")
+    return out.select(*EVENT_COLUMNS, (F.col("_rn") + F.coalesce("_off", F.lit(0))).cast("bigint").alias("occurrence"))
 
 
 def run_ids(events: DataFrame) -> DataFrame:
@@ -91,7 +137,7 @@ def total_elapsed(events: DataFrame) -> DataFrame:
     and last events differ, that is when it holds two or more events.
     """
     ev = valid_events(events)
-    key = F.struct(SEQ, TS, STATE)
+    key = _order_key()
     per_file = ev.groupBy(ID, SOURCE).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
     per_file = per_file.where(F.col("_first") != F.col("_last")).select(
         ID, (F.col("_last")[TS] - F.col("_first")[TS]).alias("_elapsed"))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from runstats.model import DEFAULT_MODEL, Step, StepModel
-from runstats.operators.events import ID, SEQ, SOURCE, STATE, TS, distinct_events, state_matrix, valid_events
-from runstats.operators.sequence import file_order
+from runstats.operators.events import ID, SEQ, SOURCE, STATE, TS, state_matrix, valid_events
+from runstats.operators.sequence import occurrences
 
 # A model read from a table is turned into column expressions on the driver;
 # this bounds how many steps such a table may hold.
@@ -99,16 +99,14 @@ def aligned_durations(events: DataFrame, model: StepModel | DataFrame = DEFAULT_
     occurrence without a partner gives no row.  No pair is formed across files
     or runs.
     """
-    ev = distinct_events(events)
     if isinstance(model, StepModel):
         # A literal model is a short list: broadcasting it is bounded by its length.
-        steps = F.broadcast(model.to_frame(ev.sparkSession))
+        steps = F.broadcast(model.to_frame(events.sparkSession))
     else:
         # A derived step list is left to the planner, which broadcasts it
         # only after checking its size.
         steps = model.select("step_no", "step", "from_state", "to_state")
-    w = Window.partitionBy(ID, SOURCE, STATE).orderBy(*file_order())
-    occ = ev.select(ID, SOURCE, STATE, TS, F.row_number().over(w).alias("occurrence"))
+    occ = occurrences(events).select(ID, SOURCE, STATE, TS, "occurrence")
     frm = occ.join(steps.select("step_no", "step", F.col("from_state").alias(STATE)), STATE)
     to = occ.join(steps.select("step_no", F.col("to_state").alias(STATE)), STATE)
     j = frm.select(ID, SOURCE, "step_no", "step", "occurrence", F.col(TS).alias("_from")).join(
