@@ -36,8 +36,9 @@ def _order_key() -> Column:
 
 
 def file_events(events: DataFrame) -> DataFrame:
-    """Valid, de-duplicated events with their file segment."""
-    ev = valid_events(events).select(*EVENT_COLUMNS).dropDuplicates(list(EVENT_COLUMNS))
+    """Valid, de-duplicated events that have a run, a file and a position, with their file segment."""
+    ev = valid_events(events).where(F.col(ID).isNotNull() & F.col(SOURCE).isNotNull() & F.col(SEQ).isNotNull())
+    ev = ev.select(*EVENT_COLUMNS).dropDuplicates(list(EVENT_COLUMNS))
     return ev.withColumn(SEGMENT, F.shiftright(F.col(SEQ), SEGMENT_BITS))
 
 
@@ -57,17 +58,17 @@ def transitions(events: DataFrame) -> DataFrame:
     w = _segment_window()
     local = ev.select(ID, SOURCE, SEQ, STATE, TS, SEGMENT,
                       F.lag(STATE).over(w).alias("from_state"), F.lag(TS).over(w).alias("_prev"))
-    # The first event of a segment follows the last event of the previous non-empty segment.
-    last = ev.groupBy(ID, SOURCE, SEGMENT).agg(F.max(F.struct(SEQ, TS, STATE)).alias("_last"))
+    # The first event of a segment follows the last event of the previous
+    # segment.  The per-segment summary is taken from the windowed rows, which
+    # are already clustered by segment, so it adds no shuffle of the events.
+    last = local.groupBy(ID, SOURCE, SEGMENT).agg(F.max(_order_key()).alias("_last"))
     carry = last.select(ID, SOURCE, SEGMENT, F.last("_last", ignorenulls=True).over(_segments_before()).alias("_c"))
     carry = carry.where(F.col("_c").isNotNull())
-    heads = local.where(F.col("_prev").isNull()).drop("from_state", "_prev").join(carry, [ID, SOURCE, SEGMENT])
-    heads = heads.select(ID, SOURCE, SEQ, STATE, TS, F.col("_c")[STATE].alias("from_state"),
-                         F.col("_c")[TS].alias("_prev"))
-    inner = local.where(F.col("_prev").isNotNull()).drop(SEGMENT)
-    t = inner.unionByName(heads)
-    return t.select(ID, SOURCE, SEQ, "from_state", F.col(STATE).alias("to_state"),
-                    (F.col(TS) - F.col("_prev")).alias("gap_ms"))
+    t = local.join(carry, [ID, SOURCE, SEGMENT], "left").select(
+        ID, SOURCE, SEQ, STATE, TS, F.coalesce("from_state", F.col("_c")[STATE]).alias("from_state"),
+        F.coalesce("_prev", F.col("_c")[TS]).alias("_prev"))
+    return t.where(F.col("_prev").isNotNull()).select(
+        ID, SOURCE, SEQ, "from_state", F.col(STATE).alias("to_state"), (F.col(TS) - F.col("_prev")).alias("gap_ms"))
 
 
 def pair_spans(events: DataFrame, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
@@ -82,15 +83,13 @@ def pair_spans(events: DataFrame, start: str = SPAN_START, end: str = SPAN_END)
     w = _segment_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ev.select(ID, SOURCE, SEQ, STATE, TS, SEGMENT,
                       F.last(F.when(is_start, F.col(TS)), ignorenulls=True).over(w).alias("start_ms"))
-    ends = local.where(F.col(STATE) == F.lit(end))
-    # An end with no start earlier in its segment takes the latest start of earlier segments.
-    seg = ev.groupBy(ID, SOURCE, SEGMENT).agg(F.max(F.when(is_start, _order_key())).alias("_ls"))
+    # An end with no start earlier in its segment takes the latest start of
+    # earlier segments, from a one-row-per-segment summary of the windowed rows.
+    seg = local.groupBy(ID, SOURCE, SEGMENT).agg(F.max(F.when(is_start, _order_key())).alias("_ls"))
     carry = seg.select(ID, SOURCE, SEGMENT, F.last("_ls", ignorenulls=True).over(_segments_before()).alias("_c"))
     carry = carry.where(F.col("_c").isNotNull()).select(ID, SOURCE, SEGMENT, F.col("_c")[TS].alias("_carry"))
-    open_ends = ends.where(F.col("start_ms").isNull()).drop("start_ms").join(carry, [ID, SOURCE, SEGMENT], "left")
-    open_ends = open_ends.select(ID, SOURCE, SEQ, STATE, TS, F.col("_carry").alias("start_ms"))
-    matched = ends.where(F.col("start_ms").isNotNull()).drop(SEGMENT)
-    p = matched.unionByName(open_ends)
+    ends = local.where(F.col(STATE) == F.lit(end)).join(carry, [ID, SOURCE, SEGMENT], "left")
+    p = ends.select(ID, SOURCE, SEQ, TS, F.coalesce("start_ms", "_carry").alias("start_ms"))
     return p.select(ID, SOURCE, SEQ, "start_ms", F.col(TS).alias("end_ms"),
                     (F.col(TS) - F.col("start_ms")).alias("span_ms"))
 
@@ -99,7 +98,7 @@ def occurrences(events: DataFrame) -> DataFrame:
     """Number each state's events 1, 2, ... per file in file order: adds ``occurrence``."""
     ev = file_events(events)
     local = ev.withColumn("_rn", F.row_number().over(_segment_window(STATE)))
-    counts = ev.groupBy(ID, SOURCE, STATE, SEGMENT).agg(F.count(F.lit(1)).alias("_n"))
+    counts = local.groupBy(ID, SOURCE, STATE, SEGMENT).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(ID, SOURCE, STATE, SEGMENT,
                             F.sum("_n").over(_segments_before(STATE)).alias("_off")).where(F.col("_off") > 0)
     out = local.join(offsets, [ID, SOURCE, STATE, SEGMENT], "left")
@@ -111,6 +110,12 @@ def run_ids(events: DataFrame) -> DataFrame:
     return valid_events(events).select(ID).distinct()
 
 
+def matched_span_totals(events: DataFrame, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    """Per run with at least one matched span: the sum of its matched spans."""
+    pairs = pair_spans(events, start, end).where(F.col("start_ms").isNotNull())
+    return pairs.groupBy(ID).agg(F.sum("span_ms").cast("bigint").alias("processing_ms"))
+
+
 def accumulated_span(events: DataFrame, start: str = SPAN_START, end: str = SPAN_END,
                      unmatched=None) -> DataFrame:
     """Sum of the matched start-to-end spans of each run, over retries and files.
@@ -119,9 +124,7 @@ def accumulated_span(events: DataFrame, start: str = SPAN_START, end: str = SPAN
     end was matched to a start, unless ``unmatched`` gives a value for that
     case (``0`` reproduces a plain running total).
     """
-    pairs = pair_spans(events, start, end).where(F.col("start_ms").isNotNull())
-    sums = pairs.groupBy(ID).agg(F.sum("span_ms").alias("processing_ms"))
-    out = run_ids(events).join(sums, ID, "left")
+    out = run_ids(events).join(matched_span_totals(events, start, end), ID, "left")
     if unmatched is not None:
         out = out.withColumn("processing_ms", F.coalesce("processing_ms", F.lit(unmatched).cast("bigint")))
     return out.select(ID, F.col("processing_ms").cast("bigint"))

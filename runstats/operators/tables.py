@@ -92,9 +92,18 @@ def manager_names(employees: DataFrame) -> DataFrame:
         F.min("employee_name").alias("manager_name"))
 
 
-def with_manager(df: DataFrame, employees: DataFrame, id_col: str = "manager_id") -> DataFrame:
-    """Attach ``manager_name`` for ``id_col``, keeping rows without a manager."""
-    m = manager_names(employees).withColumnRenamed("employee_id", "_mid")
+def with_manager(df: DataFrame, employees: DataFrame, id_col: str = "manager_id", few: bool = False) -> DataFrame:
+    """Attach ``manager_name`` for ``id_col``, keeping rows without a manager.
+
+    ``few`` says that ``df`` has a handful of rows (such as a single pick);
+    the employee table is then first cut to those managers with a broadcast
+    semi-join, so only their rows are aggregated.
+    """
+    emp = employees
+    if few:
+        wanted = F.broadcast(df.select(F.col(id_col).alias("_want")).where(F.col("_want").isNotNull()).distinct())
+        emp = employees.join(wanted, F.col("employee_id") == F.col("_want"), "left_semi")
+    m = manager_names(emp).withColumnRenamed("employee_id", "_mid")
     return df.join(m, F.col(id_col) == F.col("_mid"), "left").drop("_mid")
 
 
@@ -122,7 +131,8 @@ def salary_order():
 def nth_highest_salary(employees: DataFrame, divisions: DataFrame, n: int = 3) -> DataFrame:
     """The employee with the n-th highest salary, with division, region and manager."""
     pick = nth_highest(salary_pairs(employees, divisions), n, salary_order())
-    out = with_manager(pick, employees)
+    # The pick is at most one row, so broadcasting it is bounded.
+    out = with_manager(pick, employees, few=True)
     return out.select(F.col("employee_name").alias("name"), "salary", F.col("division_name").alias("division"),
                       F.col("division_region").alias("region"), "manager_id", "manager_name")
 

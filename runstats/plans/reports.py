@@ -47,7 +47,7 @@ def span_report(events: DataFrame) -> DataFrame:
 
 
 def runs_report(events: DataFrame, order: str, k: int = 5) -> DataFrame:
-    return ranking.top_runs(sequence.accumulated_span(events), "processing_ms", order, k)
+    return ranking.top_runs(sequence.matched_span_totals(events), "processing_ms", order, k)
 
 
 def elapsed_report(events: DataFrame, order: str, k: int = 5) -> DataFrame:

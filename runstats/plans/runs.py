@@ -168,12 +168,12 @@ def retried_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slowest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five runs with the largest accumulated span."""
-    return ranking.top_runs(accumulated_span(spark, tables_dir), "processing_ms", "slowest", 5)
+    return ranking.top_runs(sequence.matched_span_totals(_events(spark, tables_dir)), "processing_ms", "slowest", 5)
 
 
 def fastest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five runs with the smallest accumulated span; unfinished runs left out."""
-    return ranking.top_runs(accumulated_span(spark, tables_dir), "processing_ms", "fastest", 5)
+    return ranking.top_runs(sequence.matched_span_totals(_events(spark, tables_dir)), "processing_ms", "fastest", 5)
 
 
 def top_elapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
