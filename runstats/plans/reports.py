@@ -29,6 +29,18 @@ from runstats.session import scratch_path
 from runstats.sources import landed
 
 REPORTS = ("step_runtime", "per_step", "span", "runs", "elapsed", "discovered")
+FORMATS = ("parquet", "json", "csv", "orc")
+
+
+def write_report(df: DataFrame, path: str, format: str = "parquet", mode: str = "overwrite") -> str:
+    """Write a report table in full (never cut to a preview) and return its folder."""
+    if format not in FORMATS:
+        raise ValueError(f"format must be one of {FORMATS}, not {format!r}")
+    w = df.write.mode(mode).format(format)
+    if format == "csv":
+        w = w.option("header", True)
+    w.save(path)
+    return path
 
 
 def step_runtime_report(events: DataFrame) -> DataFrame:
@@ -97,8 +109,7 @@ def run_reports(spark: SparkSession, source, out_dir: str, order: str = "slowest
     paths = land_run_files(files, out_dir)
     events = spark.read.parquet(paths["events"])
     for r in reports:
-        paths[r] = f"{out_dir}/{r}"
-        build_report(r, events, order).write.mode("overwrite").parquet(paths[r])
+        paths[r] = write_report(build_report(r, events, order), f"{out_dir}/{r}")
     return paths
 
 

@@ -27,19 +27,30 @@ def explode_events(docs: DataFrame) -> DataFrame:
                      F.col("_e")[STATE].alias(STATE), F.col("_e")[TS].alias(TS))
 
 
-def run_key(event_id="event_id", doc_id="doc_id"):
-    """A run is keyed by the event's own id, else the document's."""
-    return F.coalesce(F.col(event_id), F.col(doc_id))
+KEYS = ("auto", "event", "document")
 
 
-def flatten_events(docs: DataFrame) -> DataFrame:
-    """The flat event table of the documents, keyed by each event's id or else its document's.
+def run_key(key: str = "auto", event_id="event_id", doc_id="doc_id"):
+    """Which id keys a run: ``auto`` takes the event's own id, else the document's;
+    ``event`` and ``document`` force one level."""
+    if key == "auto":
+        return F.coalesce(F.col(event_id), F.col(doc_id))
+    if key == "event":
+        return F.col(event_id)
+    if key == "document":
+        return F.col(doc_id)
+    raise ValueError(f"key must be one of {KEYS}, not {key!r}")
 
-    Elements without an id on either level are left out; state and instant
-    are kept as they are, NULLs included.
+
+def flatten_events(docs: DataFrame, key: str = "auto") -> DataFrame:
+    """The flat event table of the documents, keyed as ``key`` says (see :func:`run_key`).
+
+    Elements without a key are left out; state and instant are kept as they
+    are, NULLs included.
     """
     ex = explode_events(docs)
-    return ex.where(run_key().isNotNull()).select(run_key().alias(ID), SOURCE, SEQ, STATE, TS)
+    k = run_key(key)
+    return ex.where(k.isNotNull()).select(k.alias(ID), SOURCE, SEQ, STATE, TS)
 
 
 def run_summary(docs: DataFrame) -> DataFrame:

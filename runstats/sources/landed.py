@@ -181,6 +181,28 @@ def quarantine(parsed: DataFrame) -> DataFrame:
         F.col("path").alias(SOURCE), "modified_at", "status", "content")
 
 
+def split_valid(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split parsed files into accepted documents and rejected ones (with their status)."""
+    ok = F.col("status") == "ok"
+    return parsed.where(ok), parsed.where(~ok)
+
+
+def read_runs(spark, folder: str, infer_schema: bool = False, glob: str = "*.json") -> DataFrame:
+    """Run documents of a folder: ``source, status, id, stats`` per file.
+
+    With ``infer_schema`` the folder is read by Spark's multi-line JSON
+    reader, which infers the schema from the files in an extra pass and
+    keeps unparseable files in ``_corrupt_record``; rows then carry whatever
+    fields the files hold.
+    """
+    if infer_schema:
+        return (spark.read.option("multiLine", True).option("pathGlobFilter", glob)
+                .option("recursiveFileLookup", True).json(folder)
+                .withColumn(SOURCE, F.col("_metadata.file_path")))
+    parsed = parse_run_files(latest_versions(read_landed_files(spark, folder, glob), suffix=None))
+    return parsed.select(F.col("path").alias(SOURCE), "status", F.col("doc_id").alias(ID), "stats")
+
+
 def land_events(files: DataFrame) -> DataFrame:
     """Landed files to the event table: newest version per path, accepted files only."""
     return accepted_events(parse_run_files(latest_versions(files)))

@@ -93,3 +93,19 @@ def test_report_job_writes_tables(spark, scratch):
     span = {r.id: r.span_ms for r in spark.read.parquet(paths["span"]).collect()}
     assert span["run-1"] == 50 and span["run-2"] == 50 and span["7"] is None
     assert spark.read.parquet(paths["step_runtime"]).count() == 11
+
+
+def test_read_runs_fixed_and_inferred(spark, scratch):
+    from runstats.sources.documents import flatten_events
+    folder = write_folder(scratch)
+    runs = landed.read_runs(spark, folder)
+    good, bad = landed.split_valid(runs.withColumnRenamed("source", "path"))
+    assert good.count() == 5 and bad.count() >= 6
+    inferred = landed.read_runs(spark, folder, infer_schema=True)
+    assert "stats" in inferred.columns and "tenant" in inferred.columns
+    docs = spark.createDataFrame(
+        [("f.json", "outer", [("inner", "NEW", 1), (None, "QUEUED_FOR_PROCESSING", 2)])],
+        "source string, id string, stats array<struct<id:string,state:string,utcTimeStamp:bigint>>")
+    assert [r.id for r in flatten_events(docs, "auto").orderBy("seq").collect()] == ["inner", "outer"]
+    assert [r.id for r in flatten_events(docs, "event").collect()] == ["inner"]
+    assert [r.id for r in flatten_events(docs, "document").collect()] == ["outer", "outer"]
