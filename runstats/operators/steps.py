@@ -45,7 +45,8 @@ def step_durations_wide(events: DataFrame, model: StepModel = DEFAULT_MODEL) ->
                           for s in model.steps])
 
 
-def step_durations(events: DataFrame, model: StepModel = DEFAULT_MODEL, with_states: bool = False) -> DataFrame:
+def step_durations(events: DataFrame, model: StepModel = DEFAULT_MODEL, with_states: bool = False,
+                   with_start: bool = False) -> DataFrame:
     """Long table ``(id, step_no, step, duration_ms)``: one row per run and step.
 
     NULL durations are kept, so every run has one row per step.  The wide
@@ -60,6 +61,8 @@ def step_durations(events: DataFrame, model: StepModel = DEFAULT_MODEL, with_sta
         fields = [F.lit(s.step_no).alias("step_no"), F.lit(s.label).alias("step")]
         if with_states:
             fields += [F.lit(s.from_state).alias("from_state"), F.lit(s.to_state).alias("to_state")]
+        if with_start:
+            fields.append(F.col(pos[s.from_state]).alias("start_ms"))
         fields.append((F.col(pos[s.to_state]) - F.col(pos[s.from_state])).alias("duration_ms"))
         rows.append(F.struct(*fields))
     return m.select(ID, F.inline(F.array(*rows)))

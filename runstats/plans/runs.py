@@ -212,3 +212,28 @@ def step_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.select("model", F.col("step_no").cast("int"),
                     fn.step_label("from_state", "to_state", "step_no").alias("label"),
                     fn.step_column_name("from_state", "to_state").alias("column_name"))
+
+
+def step_latency_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day a step started and per default step: n, mean and exact median and 90th percentile.
+
+    Shows latency trends and regressions over time; a run's step counts on
+    the day its from-state was first entered.
+    """
+    d = steps.step_durations(_events(spark, tables_dir), DEFAULT_MODEL, with_start=True)
+    d = d.where(F.col("duration_ms").isNotNull()).withColumn("day", fn.utc_day("start_ms"))
+    rep = stats.grouped_report(d, ["day", "step_no", "step"], (0.5, 0.9))
+    return rep.select("day", F.col("step_no").cast("int"), "step", F.col("n").cast("bigint"), "mean",
+                      "percentile50", "percentile90")
+
+
+def transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each (from_state, to_state) neighbour pair occurs within files, in how many runs, and its mean gap.
+
+    Pairs outside the normal order show how often runs retry, restart,
+    skip a state or record events out of order.
+    """
+    t = sequence.transitions(_events(spark, tables_dir))
+    return t.groupBy("from_state", "to_state").agg(
+        F.count(F.lit(1)).alias("n_transitions"), F.countDistinct("id").alias("n_runs"),
+        F.avg("gap_ms").alias("mean_gap_ms"))
