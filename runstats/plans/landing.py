@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from runstats.plans.tables import load
 from runstats.session import scratch_path
@@ -63,3 +63,9 @@ def run_files_to_events(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out_dir = out_dir or scratch_path(spark, "landed")
     paths = land_run_files(_files(spark, tables_dir), out_dir)
     return spark.read.parquet(paths["events"])
+
+
+def json_scan_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted run documents only; rejected files are set aside, not failed on."""
+    good, _ = landed.split_valid(_parsed(spark, tables_dir))
+    return good.select(F.col("path").alias("source"), F.col("doc_id").alias("id"), "stats")

@@ -12,7 +12,9 @@ from runstats import functions as fn
 from runstats.model import DEFAULT_MODEL, PIPELINE_STATES, SPAN_END, SPAN_START
 from runstats.operators import events as ev
 from runstats.operators import ranking, sequence, stats, steps
+from runstats.plans.reports import write_report
 from runstats.plans.tables import load
+from runstats.session import scratch_path
 
 EVENT_TABLE = "state_events"
 
@@ -237,3 +239,19 @@ def transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.groupBy("from_state", "to_state").agg(
         F.count(F.lit(1)).alias("n_transitions"), F.countDistinct("id").alias("n_runs"),
         F.avg("gap_ms").alias("mean_gap_ms"))
+
+
+def step_durations_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per run with one duration column per default step, named ``FROM____TO``."""
+    return steps.step_durations_wide(_events(spark, tables_dir), DEFAULT_MODEL)
+
+
+def ordered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five slowest runs of each step, sorted by step, then duration descending, then run id."""
+    return ranking.order_report(slowest_per_step(spark, tables_dir), "slowest")
+
+
+def report_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the step statistics report as a Parquet table and read it back, whole."""
+    path = write_report(step_report(spark, tables_dir), out_dir or scratch_path(spark, "step-report"))
+    return spark.read.parquet(path)
