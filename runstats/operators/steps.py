@@ -97,10 +97,10 @@ def aligned_durations(events: DataFrame, model: StepModel | DataFrame = DEFAULT_
 
     ``model`` is a :class:`StepModel` or a frame of ``(step_no, step,
     from_state, to_state)``.  Occurrences are numbered per ``(id, source,
-    state)`` in file order.  The from and to events of every step are then
-    matched by an equi-join on ``(id, source, step_no, occurrence)``; an
-    occurrence without a partner gives no row.  No pair is formed across files
-    or runs.
+    state)`` in file order.  Each event is tagged with the steps it starts or
+    ends, and one aggregation on ``(id, source, step_no, occurrence)`` puts
+    the two ends of every pair side by side; an occurrence without a partner
+    gives no row.  No pair is formed across files or runs.
     """
     if isinstance(model, StepModel):
         # A literal model is a short list: broadcasting it is bounded by its length.
@@ -109,14 +109,16 @@ def aligned_durations(events: DataFrame, model: StepModel | DataFrame = DEFAULT_
         # A derived step list is left to the planner, which broadcasts it
         # only after checking its size.
         steps = model.select("step_no", "step", "from_state", "to_state")
+    ends = steps.select("step_no", "step", F.col("from_state").alias(STATE), F.lit(0).alias("_end")).unionByName(
+        steps.select("step_no", "step", F.col("to_state").alias(STATE), F.lit(1).alias("_end")))
     occ = occurrences(events).select(ID, SOURCE, STATE, TS, "occurrence")
-    frm = occ.join(steps.select("step_no", "step", F.col("from_state").alias(STATE)), STATE)
-    to = occ.join(steps.select("step_no", F.col("to_state").alias(STATE)), STATE)
-    j = frm.select(ID, SOURCE, "step_no", "step", "occurrence", F.col(TS).alias("_from")).join(
-        to.select(ID, SOURCE, "step_no", "occurrence", F.col(TS).alias("_to")),
-        [ID, SOURCE, "step_no", "occurrence"])
-    return j.select(ID, SOURCE, F.col("step_no").cast("int"), "step", F.col("occurrence").cast("int"),
-                    (F.col("_to") - F.col("_from")).alias("duration_ms"))
+    tagged = occ.join(ends, STATE)
+    pairs = tagged.groupBy(ID, SOURCE, "step_no", "step", "occurrence").agg(
+        F.min(F.when(F.col("_end") == 0, F.col(TS))).alias("_from"),
+        F.min(F.when(F.col("_end") == 1, F.col(TS))).alias("_to"))
+    pairs = pairs.where(F.col("_from").isNotNull() & F.col("_to").isNotNull())
+    return pairs.select(ID, SOURCE, F.col("step_no").cast("int"), "step", F.col("occurrence").cast("int"),
+                        (F.col("_to") - F.col("_from")).alias("duration_ms"))
 
 
 def discover_steps(events: DataFrame) -> DataFrame:
