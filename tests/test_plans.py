@@ -52,3 +52,31 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
 def test_state_matrix_is_one_aggregation(spark):
     p = plan(runs.state_matrix(spark, f"{data_dir()}/sf0.001"))
     assert p.count("Exchange") == 1 and "partial_min" in p
+
+
+def test_per_file_windows_are_split_by_segment(spark):
+    for f in (runs.transitions, runs.pair_spans, runs.aligned_durations):
+        p = plan(f(spark, f"{data_dir()}/sf0.001"))
+        assert "_segment" in p and "hashpartitioning(id" in p, f.__name__
+        windows = [line for line in p.splitlines() if "Window [" in line and "seq" in line]
+        assert windows and all("_segment" in w for w in windows), f.__name__
+
+
+def test_copies_collapse_before_the_first_shuffle(spark):
+    """Between every scan of the events and the first exchange above it sits a map-side aggregate."""
+    p = plan(runs.transitions(spark, f"{data_dir()}/sf0.001"))
+    lines = p.splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line]
+    assert scans
+    for i in scans:
+        depth = lines[i].index("FileScan")
+        passed = []
+        for line in reversed(lines[:i]):
+            op = line.lstrip(" :+-*()0123456789")
+            if not op or line.index(op) >= depth:
+                continue
+            depth = line.index(op)
+            if op.startswith("Exchange"):
+                break
+            passed.append(op)
+        assert any("Aggregate" in op for op in passed), passed
