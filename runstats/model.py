@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 # The twelve states of a document-processing run, in their normal order.
 PIPELINE_STATES: tuple[str, ...] = (
@@ -98,13 +98,3 @@ class StepModel:
 
 DEFAULT_MODEL = StepModel.chain(PIPELINE_STATES)
 
-
-def step_model_frame(step_model: DataFrame, model: str | None = None) -> DataFrame:
-    """Steps of a ``step_model`` table, one row per distinct step.
-
-    The table may repeat rows; ``(model, step_no)`` identifies a step.
-    """
-    df = step_model
-    if model is not None:
-        df = df.where(F.col("model") == model)
-    return df.select("model", "step_no", "from_state", "to_state").dropDuplicates(["model", "step_no"])

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from runstats.model import DEFAULT_MODEL
 from runstats.operators import ranking, sequence, stats, steps
 from runstats.plans.landing import land_run_files
-from runstats.session import scratch_path
 from runstats.sources import landed
 
 REPORTS = ("step_runtime", "per_step", "span", "runs", "elapsed", "discovered")
@@ -113,12 +112,6 @@ def run_reports(spark: SparkSession, source, out_dir: str, order: str = "slowest
     return paths
 
 
-def _report_from_folder(spark: SparkSession, folder: str, report: str, order: str) -> DataFrame:
-    out = scratch_path(spark, f"report-{report}")
-    paths = run_reports(spark, folder, out, order, [report])
-    return spark.read.parquet(paths[report])
-
-
 def main(argv=None) -> None:
     """``python -m runstats.plans.reports -d DIR -o slowest|fastest --out OUT``."""
     p = argparse.ArgumentParser(description="Step latency reports over a folder of run documents.")
