@@ -11,7 +11,7 @@ MULT = [1, 2, 3, 4, 5, 5, 10]
 
 
 def complete_runs(spark):
-    """Seven complete runs; step k of run r lasts 100 * k * m(r) ms."""
+    """Seven made-up complete runs; step k of run r lasts 100 * k * m(r) ms."""
     rows = []
     for r, m in enumerate(MULT, start=1):
         for k, state in enumerate(PIPELINE_STATES):
@@ -74,7 +74,7 @@ def test_invariants_on_complete_runs(spark):
     assert c_to_i.join(sp, "id").where("`sum(duration_ms)` != span_ms").count() == 0
 
 
-# Irregular runs: S = PRE_PROCESSING, E = PIPELINE_FINISHED, N = NEW, in file order.
+# Made-up irregular runs: S = PRE_PROCESSING, E = PIPELINE_FINISHED, N = NEW, in file order.
 IRREGULAR = {
     "clean": [("S", 100), ("E", 150)],
     "retry": [("S", 100), ("E", 150), ("S", 200), ("E", 280)],

@@ -71,6 +71,7 @@ def test_events_of_accepted_files_only(spark, scratch):
 
 
 def test_newest_version_wins(spark):
+    # Made-up file versions; the last one is deliberately cut off.
     rows = [("a.json", "2026-09-01 00:00:00", '{"id": "x", "stats": [{"state": "NEW", "utcTimeStamp": 1}]}'),
             ("a.json", "2026-09-02 00:00:00", '{"id": "y", "stats": [{"state": "NEW", "utcTimeStamp": 2}]}'),
             ("a.json", "2026-09-02 00:00:00", '{"id": "y", "stats": [{"state": "NEW", "utcTimeStamp": 2}]}'),

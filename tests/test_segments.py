@@ -12,7 +12,7 @@ STATES = ["PRE_PROCESSING", "PIPELINE_FINISHED", "NEW", "OCR_FINISHED"]
 @pytest.fixture()
 def long_files(spark, monkeypatch):
     monkeypatch.setattr(sequence, "SEGMENT_BITS", 2)
-    rnd = random.Random(7)
+    rnd = random.Random(7)  # made-up long files with random states
     rows = [(f"id{f % 3}", f"file{f}.json", i, rnd.choice(STATES), rnd.randint(0, 1000))
             for f in range(6) for i in range(40)]
     rows += rows[:30]  # exact copies

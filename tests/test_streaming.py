@@ -5,6 +5,7 @@ import datetime as dt
 from runstats.streaming import jobs
 from runstats.plans import ingest
 
+# Made-up events arriving in two waves.
 T0 = dt.datetime(2026, 9, 1, 12, 0, 0)
 
 
@@ -60,6 +61,7 @@ def test_late_event_monitor(spark, scratch):
 
 
 def test_incremental_ingest_replaces_and_removes_versions(spark, scratch):
+    # Made-up run files; one newer version is deliberately truncated.
     doc = '{"id": "%s", "stats": [{"state": "NEW", "utcTimeStamp": %d}]}'
     rows = [("a.json", T0, doc % ("a", 1)), ("b.json", T0, doc % ("b", 2))]
     later = [("a.json", T0 + dt.timedelta(hours=1), doc % ("a2", 3)),  # newer version replaces a
