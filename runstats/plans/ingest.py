@@ -19,7 +19,7 @@ a restart changes nothing.  Progress is the streaming checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runstats.operators.events import ID, SEQ, SOURCE, STATE, TS
@@ -54,8 +54,12 @@ class RunFileLedger:
     def winners(self, spark: SparkSession) -> DataFrame:
         """Per path, the newest version seen and the first epoch that logged it."""
         files = self.files.read(spark, "path string, modified_at timestamp, status string")
-        w = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), F.col("epoch").asc())
-        return files.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+        # A maximum over (modified_at, -epoch) aggregates map-side, so a path
+        # with very many versions is reduced before the shuffle.
+        best = F.max(F.struct("modified_at", (-F.col("epoch")).alias("_neg_epoch"), "status"))
+        win = files.groupBy("path").agg(best.alias("_w"))
+        return win.select("path", F.col("_w.modified_at").alias("modified_at"), F.col("_w.status").alias("status"),
+                          (-F.col("_w._neg_epoch")).alias("epoch"))
 
     def current_events(self, spark: SparkSession) -> DataFrame:
         """Events of every path's newest version, when that version was accepted."""
