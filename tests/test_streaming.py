@@ -74,3 +74,19 @@ def test_incremental_ingest_replaces_and_removes_versions(spark, scratch):
     led = ingest.RunFileLedger(f"{scratch}/out")
     assert [(r.id, r.source) for r in led.current_events(spark).collect()] == [("a2", "a.json")]
     assert [r.source for r in led.current_quarantine(spark).collect()] == ["b.json"]
+
+
+def test_batches_without_valid_events_change_nothing(spark, scratch):
+    schema = jobs.STATE_EVENT_SCHEMA
+    # Made-up waves: the first holds only events without a state or an instant.
+    waves = [[ev(0, None, 1_000, 1), ev(1, "NEW", None, 2)], WAVE_1]
+    for start in (jobs.start_late_event_monitor, jobs.start_step_stats):
+        root = f"{scratch}/{start.__name__}"
+        for wave in waves:
+            spark.createDataFrame(wave, schema).coalesce(1).write.mode("append").parquet(f"{root}/in")
+            stream = spark.readStream.schema(schema).parquet(f"{root}/in")
+            start(stream, f"{root}/out", f"{root}/ck", available_now=True).awaitTermination()
+    late = jobs.late_event_table(spark, f"{scratch}/start_late_event_monitor/out").collect()
+    assert sum(r.n_events for r in late) == 4
+    st = {r.step_no: r.n for r in jobs.step_stats_table(spark, f"{scratch}/start_step_stats/out").collect()}
+    assert (st[1], st[2], st[3]) == (1, 1, 0)
