@@ -3,9 +3,10 @@
 Texts with equal shingle sets count as one. A set can only be linked if enough
 of its shingles also occur elsewhere, and those with the smallest hashes
 already tell: so first the sets are found whose small hashes recur. What
-remains falls into blocks of sets that share such shingles. Within a block
-each set asks the inverted lists for sets that reach the required overlap:
-short lists are merged and counted, long ones only probed for the candidates.
+remains falls into blocks of sets that share one of their rarest shingles, as
+linked sets must. Within a block sets ask the inverted lists for others that
+reach the required overlap: short lists are merged and counted, long ones only
+probed for the candidates.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from runstats.llm.components import connected_components
 from runstats.llm.textbytes import mixed, range_hashes, utf8, word_windows, words
@@ -22,6 +23,8 @@ from runstats.session import cut_lineage
 
 WORDS = 5
 PERCENT = 75
+#: Size of the table that tells rare shingles from common ones, and the parts in which it is added up.
+CELLS, PARTS = 1 << 20, 1 << 8
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -164,25 +167,25 @@ class Lists:
         least = needed(size)
         lists = lists[np.argsort(self.count[lists], kind="stable")]
         # the longest lists are set aside: a candidate must occur in enough of the others
-        aside = min(least - 1, int(least / (0.02 * np.log2(self.count[lists[-1]] + 1) + 1)))
-        merged, probed = lists[:size - aside], lists[size - aside:]
+        aside = least - 1
+        merged, probed = lists[:size - aside], np.sort(lists[size - aside:])
         n = self.count[merged]
         at = np.arange(int(n.sum())) + np.repeat(self.start[merged] - (np.cumsum(n) - n), n)
         found, overlap = np.unique(self.docs[at], return_counts=True)
-        enough = overlap >= least - aside
-        found, overlap = found[enough], overlap[enough]
-        for k in probed:
-            own = self.docs[self.start[k]:self.start[k] + self.count[k]]
-            place = np.minimum(np.searchsorted(own, found), len(own) - 1)
-            overlap += own[place] == found
+        fits = (self.sizes[found] >= least) & (needed(self.sizes[found]) <= size)
+        found, overlap = found[fits], overlap[fits]
+        for c, other in enumerate(found.tolist()):
+            own = self.key[self.ends[other] - self.sizes[other]:self.ends[other]]
+            overlap[c] += (own[np.minimum(np.searchsorted(own, probed), len(own) - 1)] == probed).sum()
         return found[100 * overlap >= PERCENT * (size + self.sizes[found] - overlap)]
 
 
 def _links(table: pa.Table) -> pa.Table:
     """Links that join the sets of these blocks as all links would, one per set at most.
 
-    In each block, one set is asked first. Links among the sets linked to it
-    change nothing any more, so only the others are asked as well.
+    In each block, one set is asked first and then every set that is not yet
+    joined with it. Links among the joined ones change nothing any more, and
+    those to other sets are found from there.
     """
     sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
     ids, block = table["id"].to_numpy(), table["block"].to_numpy()
@@ -194,25 +197,58 @@ def _links(table: pa.Table) -> pa.Table:
             i = root[i]
         return i
 
-    def ask(i: int) -> np.ndarray:
-        found = lists.linked(i)
-        for j in found.tolist():
-            root[top(j)] = top(i)
-        return found
-
     order = np.lexsort([-lists.sizes, block])
     first, length = _runs(block[order])
     for f, n in zip(first.tolist(), length.tolist()):
-        members = order[f:f + n]
-        done = set(ask(int(members[n // 2])).tolist())
-        for i in members.tolist():
-            if i not in done:
-                ask(i)
+        members = order[f:f + n].tolist()
+        middle = members[n // 2]
+        for at, i in enumerate([middle, *members]):
+            if not at or top(i) != top(middle):
+                for j in lists.linked(i).tolist():
+                    root[top(j)] = top(i)
     tops = ids[[top(i) for i in range(len(sets))]]
     other = tops != ids
     return pa.table({"a": ids[other], "b": tops[other]})
 
 
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of this partition fall into each of ``CELLS`` cells, by part of the table."""
+    cells = np.zeros(CELLS, np.int64)
+    for batch in batches:
+        for s in batch["shingles"].to_pylist():
+            cells += 0 if not s else np.bincount((np.frombuffer(s, np.uint64) >> np.uint64(20)) % np.uint64(CELLS),
+                                                 minlength=CELLS)
+    if cells.any():
+        parts = cells.reshape(PARTS, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([p.tobytes() for p in parts])],
+                                         names=["part", "cells"])
+
+
+def _add_cells(table: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(c, np.int64) for c in table["cells"].to_pylist())
+    return pa.table({"part": table["part"][:1], "cells": pa.array([total.tobytes()])})
+
+
+def _rarest(cells: np.ndarray):
+    """Of each set, the shingles of which a linked set has at least one: the rarest ones.
+
+    Any order that is the same for all sets will do, so counts of cells that
+    several shingles share are good enough.
+    """
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for s in batch["shingles"].to_pylist():
+                s = np.frombuffer(s, np.uint64)
+                often = cells[(s >> np.uint64(20)) % np.uint64(CELLS)]
+                keys.append(s[np.argsort(often, kind="stable")[:len(s) - needed(len(s)) + 1]].view(np.int64))
+            names = np.repeat(batch["name"].to_numpy(), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()),
+                                              pa.array(np.concatenate([*keys, np.zeros(0, np.int64)]))],
+                                             names=["name", "key"])
+    return pick
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", block_sets: int = 1 << 12) -> DataFrame:
     """One row per row of ``docs``: ``id, n_shingles, component_id``.
 
@@ -235,16 +271,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     least_other = F.ceil(n * PERCENT / 100)
     alive = (recurring.groupBy("name").agg(F.sum("n_keys").alias("n_keys")).join(sets, "name")
              .filter((F.col("n_keys") >= 1 + F.floor(least_other / 12)) & F.isnotnull("id")).select("name", "id"))
-    shared = recurring.filter("name <> hub").join(alive.select("name"), "name", "left_semi").select("name", "hub")
-    blocks = connected_components(shared, "name", "hub")
+    asked = cut_lineage(rows.join(alive, "id").repartition(partitions, "name")
+                        .mapInArrow(_sets, "name long, id long, shingles binary"))
+
+    counts = (asked.mapInArrow(_count_cells, "part int, cells binary")
+              .groupBy("part").applyInArrow(_add_cells, "part int, cells binary").orderBy("part").collect())
+    cells = np.frombuffer(b"".join(c.cells for c in counts), np.int64) if counts else np.zeros(CELLS, np.int64)
+    rare = asked.mapInArrow(_rarest(cells), "name long, key long")
+    hubs = rare.groupBy("key").agg(F.min("name").alias("hub"), F.max("name").alias("last")).filter("hub <> last")
+    blocks = connected_components(rare.join(hubs, "key").select("name", "hub"), "name", "hub")
 
-    members = alive.join(blocks.select(F.col("node").alias("name"), F.col("component").alias("block")), "name")
+    members = blocks.select(F.col("node").alias("name"), F.col("component").alias("block"))
     sizes = members.groupBy("block").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("parts"))
-    members = members.join(sizes, "block")
-    own = F.pmod(F.xxhash64("name"), "parts").cast("int")
-    members = members.select("name", "id", "block", "parts", own.alias("part"))
-    asked = (rows.join(members, "id").repartition(partitions, "name")
-             .mapInArrow(_sets, "name long, id long, block long, parts int, part int, shingles binary"))
+    asked = (asked.join(members.join(sizes, "block"), "name")
+             .withColumn("part", F.pmod(F.xxhash64("name"), "parts").cast("int")))
     pair = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                        lambda p: F.struct(F.least(p, "part").alias("x"), F.greatest(p, "part").alias("y")))
     tasks = asked.select("id", "block", "shingles", "parts", F.explode(pair).alias("pair"))
@@ -267,6 +307,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = list(shingle_sets(batch["text"]))
         right = pa.array([len(s) > 0 and set_id(s) == name
                           for s, name in zip(shingles, batch["name"].to_pylist())], pa.bool_())
-        columns = [batch[c] for c in ("name", "id", "block", "parts", "part")]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array([s.tobytes() for s in shingles], pa.binary())],
-                                         names=["name", "id", "block", "parts", "part", "shingles"]).filter(right)
+        yield pa.RecordBatch.from_arrays(
+            [batch["name"], batch["id"], pa.array([s.tobytes() for s in shingles], pa.binary())],
+            names=["name", "id", "shingles"]).filter(right)
