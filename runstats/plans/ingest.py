@@ -40,8 +40,7 @@ class RunFileLedger:
 
     def apply(self, batch: DataFrame, epoch_id: int) -> None:
         """Parse one batch of landed-file rows and log it under ``epoch_id``."""
-        parsed = landed.parse_run_files(landed.latest_versions(batch)).persist()
-        self.files.write(parsed.select("path", "modified_at", "status"), epoch_id)
+        parsed = landed.parse_latest(batch).persist()
         ev = parsed.where(F.col("status") == "ok").select(
             "path", "modified_at", "doc_id", F.posexplode("stats").alias("_pos", "_e"))
         self.events.write(ev.select(
@@ -49,6 +48,8 @@ class RunFileLedger:
             F.col("_pos").cast("bigint").alias(SEQ), F.col("_e")[STATE].alias(STATE), F.col("_e")[TS].alias(TS),
             "modified_at"), epoch_id)
         self.quarantine.write(landed.quarantine(parsed), epoch_id)
+        # last, so that a version counts only once its events are there
+        self.files.write(parsed.select("path", "modified_at", "status"), epoch_id)
         parsed.unpersist()
 
     def winners(self, spark: SparkSession) -> DataFrame:

@@ -29,7 +29,7 @@ def json_scan_glob(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _parsed(spark, tables_dir) -> DataFrame:
-    return landed.parse_run_files(landed.latest_versions(_files(spark, tables_dir)))
+    return landed.parse_latest(_files(spark, tables_dir))
 
 
 def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def land_run_files(files: DataFrame, out_dir: str) -> dict[str, str]:
     """
     spark = files.sparkSession
     paths = {k: f"{out_dir}/{k}" for k in ("parsed", "events", "audit", "quarantine")}
-    landed.parse_run_files(landed.latest_versions(files)).write.mode("overwrite").parquet(paths["parsed"])
+    landed.parse_latest(files).write.mode("overwrite").parquet(paths["parsed"])
     parsed = spark.read.parquet(paths["parsed"])
     landed.accepted_events(parsed).write.mode("overwrite").parquet(paths["events"])
     landed.ingest_audit(parsed).write.mode("overwrite").parquet(paths["audit"])

@@ -88,6 +88,13 @@ def _is_number(t: Column) -> Column:
     return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
+def _id_text(v: Column) -> Column:
+    """An id as text; numbers in decimal, also those written with an exponent."""
+    decimal = F.try_variant_get(v, "$", "decimal(38,10)").cast("string")
+    return F.when(_type_of(v).isin("DOUBLE", "FLOAT"), F.regexp_replace(decimal, r"\.?0+$", "")).otherwise(
+        F.try_variant_get(v, "$", "string"))
+
+
 def parse_run_files(files: DataFrame) -> DataFrame:
     """Parse and classify run files.
 
@@ -98,37 +105,37 @@ def parse_run_files(files: DataFrame) -> DataFrame:
     utcTimeStamp>>`` with each event's own id (NULL when absent), or NULL when
     the file is corrupt.
 
-    "Exactly one JSON object" is checked by parsing ``[content, h]`` where
-    ``h`` is a hash of the content: trailing text after the first value,
-    such as a second concatenated document, makes that array invalid or moves
-    ``h`` out of second place.
+    Only the fields in use are read, so neither long texts nor repeated keys
+    elsewhere in a file matter.  "Exactly one JSON object" is checked by
+    parsing ``[content, {"_hash": h}]`` where ``h`` is a hash of the content:
+    trailing text after the first value, such as a second concatenated
+    document, makes that array invalid or moves ``h`` out of second place.
     """
     h = F.xxhash64("content")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("content"), F.lit(","), h.cast("string"), F.lit("]")))
-    single = (F.col("_w").isNotNull() & (F.try_variant_get("_w", "$[1]", "bigint") == h)
-              & F.try_variant_get("_w", "$[2]", "variant").isNull())
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("content"), F.lit(',{"_hash":'), h.cast("string"), F.lit("}]")),
+                          "array<struct<id variant, stats variant, _hash bigint>>")
+    single = ((F.size("_w") == 2) & F.get("_w", F.lit(0)).isNotNull()
+              & (F.get("_w", F.lit(1))["_hash"] == h))
     keep = list(files.columns)
     # Each stage is its own projection, so every variant expression is
     # evaluated once per row even where later rules use it several times.
     df = files.select(*keep, wrapped.alias("_w"))
-    df = df.select(*keep, F.when(single, F.variant_get("_w", "$[0]", "variant")).alias("_doc"))
-    df = df.select(*keep, "_doc", _type_of(F.col("_doc")).alias("_doc_t"),
-                   F.variant_get("_doc", "$.id", "variant").alias("_idv"),
-                   F.variant_get("_doc", "$.stats", "variant").alias("_sv"))
-    df = df.select(*keep, "_doc", "_doc_t", "_idv", "_sv",
+    df = df.select(*keep, F.when(single, F.get("_w", F.lit(0))).alias("_doc"))
+    df = df.select(*keep, "_doc", F.col("_doc.id").alias("_idv"), F.col("_doc.stats").alias("_sv"))
+    df = df.select(*keep, "_doc", "_idv", "_sv",
                    _type_of(F.col("_idv")).alias("_id_t"), _type_of(F.col("_sv")).alias("_s_t"))
     elems = F.when(F.col("_s_t").startswith("ARRAY"), F.try_variant_get("_sv", "$", "array<variant>"))
     raw = F.transform(elems, lambda e: F.struct(
         _type_of(e).startswith("OBJECT").alias("obj"), F.variant_get(e, "$.id", "variant").alias("id"),
         F.variant_get(e, "$.state", "variant").alias("state"),
         F.variant_get(e, "$.utcTimeStamp", "variant").alias("ts")))
-    df = df.select(*keep, "_doc", "_doc_t", "_idv", "_id_t", "_s_t", raw.alias("_r"))
+    df = df.select(*keep, "_doc", "_idv", "_id_t", "_s_t", raw.alias("_r"))
     typed = F.transform("_r", lambda e: F.struct(
         e["obj"].alias("obj"), _type_of(e["id"]).alias("id_t"), _type_of(e["state"]).alias("state_t"),
-        _type_of(e["ts"]).alias("ts_t"), F.try_variant_get(e["id"], "$", "string").alias("id"),
+        _type_of(e["ts"]).alias("ts_t"), _id_text(e["id"]).alias("id"),
         F.try_variant_get(e["state"], "$", "string").alias("state"),
         F.try_variant_get(e["ts"], "$", "bigint").alias("utcTimeStamp")))
-    df = df.select(*keep, "_doc", "_doc_t", "_idv", "_id_t", "_s_t", typed.alias("_e"))
+    df = df.select(*keep, "_doc", "_idv", "_id_t", "_s_t", typed.alias("_e"))
 
     def id_ok(t: Column) -> Column:
         return t.isNull() | (t == "VOID") | (t == "STRING") | _is_number(t)
@@ -137,11 +144,11 @@ def parse_run_files(files: DataFrame) -> DataFrame:
                          | ~(e["state_t"].isNull() | e["state_t"].isin("VOID", "STRING"))
                          | ~(e["ts_t"].isNull() | e["ts_t"].isin("VOID", "BIGINT"))
                          | ~id_ok(e["id_t"]))
-    corrupt = (F.col("_doc").isNull() | ~F.col("_doc_t").startswith("OBJECT") | ~id_ok(F.col("_id_t"))
+    corrupt = (F.col("_doc").isNull() | ~id_ok(F.col("_id_t"))
                | ~(F.col("_s_t").isNull() | (F.col("_s_t") == "VOID") | F.col("_s_t").startswith("ARRAY"))
                | F.coalesce(bad_field, F.lit(False)))
     df = df.select(*keep, "_e", "_s_t", corrupt.alias("_corrupt"),
-                   F.try_variant_get("_idv", "$", "string").alias("_doc_id"))
+                   _id_text(F.col("_idv")).alias("_doc_id"))
     missing_stats = F.col("_s_t").isNull() | (F.col("_s_t") == "VOID")
     bad_event = F.exists("_e", lambda e: e["state"].isNull() | e["utcTimeStamp"].isNull())
     missing_id = F.col("_doc_id").isNull() & F.exists("_e", lambda e: e["id"].isNull())
@@ -153,9 +160,22 @@ def parse_run_files(files: DataFrame) -> DataFrame:
                      F.when(~F.col("_corrupt"), stats).alias("stats"))
 
 
+def parse_latest(files: DataFrame, suffix: str | None = ".json") -> DataFrame:
+    """``parse_run_files`` of each path's newest version.
+
+    Files are parsed where they are read; only the parsed rows, and the text
+    of rejected files, are shuffled to find the newest version.
+    """
+    named = files if suffix is None else files.where(is_run_file_name("path", suffix))
+    parsed = parse_run_files(named.select("path", "modified_at", "content"))
+    row = F.struct("status", "doc_id", "stats", F.when(F.col("status") != "ok", F.col("content")).alias("content"))
+    newest = parsed.groupBy("path").agg(F.max("modified_at").alias("modified_at"), F.max_by(row, "modified_at").alias("_p"))
+    return newest.select("path", "modified_at", "_p.content", "_p.status", "_p.doc_id", "_p.stats")
+
+
 def scan_run_files(files: DataFrame) -> DataFrame:
     """The fixed-schema scan: one row per file with ``corrupt``, ``id`` and ``stats``."""
-    parsed = parse_run_files(latest_versions(files))
+    parsed = parse_latest(files)
     return parsed.select(F.col("path").alias(SOURCE), (F.col("status") == "corrupt").alias("corrupt"),
                          F.col("doc_id").alias(ID), "stats")
 
@@ -199,19 +219,20 @@ def read_runs(spark, folder: str, infer_schema: bool = False, glob: str = "*.jso
         return (spark.read.option("multiLine", True).option("pathGlobFilter", glob)
                 .option("recursiveFileLookup", True).json(folder)
                 .withColumn(SOURCE, F.col("_metadata.file_path")))
-    parsed = parse_run_files(latest_versions(read_landed_files(spark, folder, glob), suffix=None))
+    # a folder holds each path once
+    parsed = parse_run_files(read_landed_files(spark, folder, glob))
     return parsed.select(F.col("path").alias(SOURCE), "status", F.col("doc_id").alias(ID), "stats")
 
 
 def land_events(files: DataFrame) -> DataFrame:
     """Landed files to the event table: newest version per path, accepted files only."""
-    return accepted_events(parse_run_files(latest_versions(files)))
+    return accepted_events(parse_latest(files))
 
 
 def glob_listing(files: DataFrame, suffix: str = ".json") -> DataFrame:
     """The files a folder read would take, with their size in UTF-8 bytes."""
-    latest = latest_versions(files, suffix)
-    return latest.select("path", "modified_at", F.octet_length("content").cast("bigint").alias("n_bytes"))
+    sized = files.select("path", "modified_at", F.octet_length("content").cast("bigint").alias("content"))
+    return latest_versions(sized, suffix).withColumnRenamed("content", "n_bytes")
 
 
 def infer_document_schema(files: DataFrame) -> str:

@@ -52,7 +52,7 @@ def test_folder_read_takes_only_visible_json_names(spark, scratch):
 def test_file_statuses(spark, scratch):
     files = landed.read_landed_files(spark, write_folder(scratch))
     audit = {r.source.rsplit("/", 1)[1]: (r.status, r.n_events)
-             for r in landed.ingest_audit(landed.parse_run_files(landed.latest_versions(files))).collect()}
+             for r in landed.ingest_audit(landed.parse_latest(files)).collect()}
     for name, (_, status) in CASES.items():
         if name in audit:
             assert audit[name][0] == status, name
@@ -110,3 +110,20 @@ def test_read_runs_fixed_and_inferred(spark, scratch):
     assert [r.id for r in flatten_events(docs, "auto").orderBy("seq").collect()] == ["inner", "outer"]
     assert [r.id for r in flatten_events(docs, "event").collect()] == ["inner"]
     assert [r.id for r in flatten_events(docs, "document").collect()] == ["outer", "outer"]
+
+
+def test_unused_fields_do_not_matter(spark):
+    """Long texts and repeated keys in fields that are not read; files made up for the test."""
+    from datetime import datetime
+
+    event = '{"id": 1e22, "state": "NEW", "utcTimeStamp": 5}'
+    run = '{"id": "r", "stats": [%s]' % event
+    contents = {"long": '%s, "notes": "%s"}' % (run, "x" * 20_500_000), "twice": run + ', "a": 1, "a": 2}',
+                "joined": run + "}" + run + "}", "listed": run + "}," + run + "}", "sneaky": run + '},"x":{"a":1}',
+                "number": "5", "array": "[" + run + "}]", "text_stats": '{"id": "r", "stats": "x"}', "null": "null"}
+    files = spark.createDataFrame([(f"{k}.json", datetime(2026, 1, 1), v) for k, v in contents.items()],
+                                  "path string, modified_at timestamp, content string")
+    found = {r.path[:-5]: r for r in landed.parse_latest(files).drop("content").collect()}
+    assert {k for k, r in found.items() if r.status == "ok"} == {"long", "twice"}
+    assert {r.status for k, r in found.items() if k not in ("long", "twice")} == {"corrupt"}
+    assert found["twice"].stats[0].id == "1" + "0" * 22

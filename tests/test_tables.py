@@ -4,13 +4,13 @@ from runstats.operators import tables as t
 
 EMP = "employee_id string, employee_name string, division_id string, manager_id string, salary int"
 DIV = "division_id string, division_name string, division_region string"
-# Made-up employee sample.
-EMPLOYEES = [("054612317", "John_Smith", "div_103", "134215748", 40000),
-             ("345461456", "Jane_Doe", "div_102", "958472937", 55000),
-             ("958472937", "James_Jones", "div_102", None, 75000),
-             ("646873937", "Sally_Cruz", "div_101", "134215748", 45000),
-             ("134215748", "Michael_Lee", "div_101", None, 70000)]
-DIVISIONS = [("div_101", "Accounting", "APAC"), ("div_102", "IT", "EMEA"), ("div_103", "Legal", "Americas")]
+# Made up for the tests: an id with a leading zero, long names, top managers without a manager.
+EMPLOYEES = [("070000001", "Ines_Okafor", "div_903", "800000005", 31500),
+             ("200000002", "Bea_Lund", "div_902", "400000003", 62000),
+             ("400000003", "Tomas_Vidal", "div_902", None, 91000),
+             ("600000004", "Priya_Raman", "div_901", "800000005", 38000),
+             ("800000005", "Henrik_Aalto", "div_901", None, 84500)]
+DIVISIONS = [("div_901", "Research", "North"), ("div_902", "Shipping", "South"), ("div_903", "Print", "Overseas")]
 
 
 def frames(spark, emp=EMPLOYEES, div=DIVISIONS):
@@ -20,9 +20,9 @@ def frames(spark, emp=EMPLOYEES, div=DIVISIONS):
 def test_third_highest_salary(spark):
     e, d = frames(spark)
     r = t.nth_highest_salary(e, d, 3).collect()
-    assert [tuple(x) for x in r] == [("Jane_Doe", 55000, "IT", "EMEA", "958472937", "James_Jones")]
+    assert [tuple(x) for x in r] == [("Bea_Lund", 62000, "Shipping", "South", "400000003", "Tomas_Vidal")]
     top = t.nth_highest_salary(e, d, 1).first()
-    assert top.name == "James_Jones" and top.manager_id is None and top.manager_name is None
+    assert top.name == "Tomas_Vidal" and top.manager_id is None and top.manager_name is None
     assert t.nth_highest_salary(e, d, 6).count() == 0
 
 
@@ -31,27 +31,27 @@ def test_length_violations(spark):
     v = t.violations(e, t.EMPLOYEE_CONTRACT).unionByName(t.violations(d, t.DIVISION_CONTRACT))
     got = sorted((r.table, r.column, r.value) for r in v.collect())
     assert len(got) == 5
-    assert ("divisions", "division_region", "Americas") in got
-    assert not [g for g in got if g[2] == "Jane_Doe"]
+    assert ("divisions", "division_region", "Overseas") in got
+    assert not [g for g in got if g[2] == "Bea_Lund"]
     loaded = {r.employee_id: r.valid for r in t.conform(e, t.EMPLOYEE_CONTRACT).collect()}
-    assert loaded["345461456"] is True and loaded["054612317"] is False
+    assert loaded["200000002"] is True and loaded["070000001"] is False
 
 
 def test_odd_rows(spark):
-    emp = EMPLOYEES + [("345461456", "Jane_Doe", "div_102", "958472937", 56000),  # raised salary, same id
-                       ("111", None, "DIV_101", "999999999", None),  # unknown division and manager
+    emp = EMPLOYEES + [("200000002", "Bea_Lund", "div_902", "400000003", 63000),  # raised salary, same id
+                       ("111", None, "DIV_901", "999999999", None),  # unknown division and manager
                        ("222222222", "Ana_Ñúñez", None, "333333333", 1),
-                       ("333333333", "Bo", "div_101", "222222222", 2)]  # a pair who manage each other
-    div = DIVISIONS + [("div_102", "IT ", "EMEA")]  # division listed twice
+                       ("333333333", "Bo", "div_901", "222222222", 2)]  # a pair who manage each other
+    div = DIVISIONS + [("div_902", "Shipping ", "South")]  # division listed twice
     e, d = frames(spark, emp, div)
-    assert t.with_division(e, d).where("division_id = 'div_102'").count() == 6
+    assert t.with_division(e, d).where("division_id = 'div_902'").count() == 6
     un = sorted((r.employee_id, r.column, r.value) for r in t.unresolved_references(e, d).collect())
-    assert un == [("111", "division_id", "DIV_101"), ("111", "manager_id", "999999999")]
+    assert un == [("111", "division_id", "DIV_901"), ("111", "manager_id", "999999999")]
     chain = {r.employee_id: r for r in t.reporting_chain(e).collect()}
-    assert chain["054612317"].depth == 1 and chain["054612317"].top_id == "134215748"
-    assert chain["134215748"].depth == 0 and chain["134215748"].dangling is False
+    assert chain["070000001"].depth == 1 and chain["070000001"].top_id == "800000005"
+    assert chain["800000005"].depth == 0 and chain["800000005"].dangling is False
     assert chain["111"].dangling is True and chain["111"].depth == 0
     assert chain["222222222"].in_cycle and chain["333333333"].in_cycle
     assert chain["222222222"].depth is None
     per_div = {r.division_id: r.name for r in t.nth_highest_salary_per_division(e, d, 3).collect()}
-    assert per_div == {"div_101": "Bo", "div_102": "Jane_Doe"}
+    assert per_div == {"div_901": "Bo", "div_902": "Bea_Lund"}
