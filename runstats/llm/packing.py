@@ -21,6 +21,13 @@ from runstats.llm.textbytes import utf8
 from runstats.session import cut_lineage
 
 _TOKENIZERS: dict[int, object] = {}
+#: Encoded words by tokenizer, forgotten when there are more than so many.
+_KNOWN: dict[int, dict[str, bytes]] = {}
+KNOWN_WORDS = 400_000
+
+_LETTER, _STOP = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_STOP[list(b".,;:!?")] = True
 
 
 def _tokenizer(definition: bytes):
@@ -34,11 +41,47 @@ def _tokenizer(definition: bytes):
     return _TOKENIZERS[key]
 
 
+def _encode_new(tokenizer, words: list[str], text: bytes, at_once: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, and how many each has.
+
+    Many words are encoded as one text, parted by a special token, unless the
+    tokenizer has none or the texts hold it themselves.
+    """
+    special = [(i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items()
+               if t.special and t.content.encode() not in text]
+    if not special:
+        encoded = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return np.fromiter((i for e in encoded for i in e), np.uint32, int(sizes.sum())), sizes
+    mark, between = special[0]
+    parts = [np.zeros(0, np.uint32)]
+    for i in range(0, len(words), at_once):
+        joined = between.join([*words[i:i + at_once], ""])
+        parts.append(np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32))
+    ids = np.concatenate(parts)
+    marks = np.flatnonzero(ids == mark)
+    return ids[ids != mark], np.diff(marks, prepend=-1) - 1
+
+
+def _encode_words(tokenizer, words: list[str], text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, and how many each has; words of earlier batches are remembered."""
+    known = _KNOWN.setdefault(id(tokenizer), {})
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    new = [w for w in words if w not in known]
+    ids, sizes = _encode_new(tokenizer, new, text)
+    raw, ends = ids.tobytes(), (4 * np.cumsum(sizes)).tolist()
+    known.update(zip(new, map(raw.__getitem__, map(slice, [0, *ends[:-1]], ends))))
+    found = [known[w] for w in words]
+    return np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+
+
 def _encode(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the rows, and where each row starts.
 
-    The tokenizer drops white space and never joins what it parts, so the
-    distinct words are encoded once and their ids copied to every place.
+    The tokenizer drops white space and never joins what it parts, nor a
+    letter and a stop behind it, so the distinct words are encoded once and
+    their ids copied to every place.
     """
     data, offsets = utf8(texts)
     break_at = (data == 32) | (data == 10)
@@ -46,19 +89,14 @@ def _encode(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[1:] &= break_at[:-1]
     row_starts = offsets[:-1][np.diff(offsets) > 0]
     first[row_starts] = ~break_at[row_starts]
-    last = ~break_at
-    last[:-1] &= break_at[1:]
-    row_ends = offsets[1:][np.diff(offsets) > 0] - 1
-    last[row_ends] = ~break_at[row_ends]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    first[1:] |= _STOP[data[1:]] & _LETTER[data[:-1]]
+    starts = np.flatnonzero(first)
 
     kept = np.concatenate([[0], np.cumsum(~break_at)])
     packed = pa.LargeStringArray.from_buffers(
         len(starts), pa.py_buffer(np.append(kept[starts], kept[-1])), pa.py_buffer(data[~break_at].tobytes()))
     words = packed.dictionary_encode()
-    encoded = [e.ids for e in tokenizer.encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    ids = np.fromiter((i for e in encoded for i in e), np.uint32, int(sizes.sum()))
+    ids, sizes = _encode_words(tokenizer, words.dictionary.to_pylist(), data.tobytes())
     begins = np.cumsum(sizes) - sizes
 
     word = words.indices.to_numpy()
@@ -70,7 +108,7 @@ def _encode(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: int = 0, id_col: str = "doc_id",
-                 text: str = "text", with_ids: bool = True, batch_bytes: int = 1 << 23) -> DataFrame:
+                 text: str = "text", with_ids: bool = True, batch_bytes: int = 1 << 24) -> DataFrame:
     """One row per piece: ``id, piece, start, length, ids_crc32, ids`` (``ids`` null unless ``with_ids``).
 
     A row of ``docs`` gives its text's ids and ``end_id``, cut every ``size``
