@@ -24,6 +24,8 @@ SEED_WORDS = 5
 SEED_EVERY = 24
 #: Cost of a skipped word in either text; a seed is worth its words.
 SKIP_COST = 0.1
+#: Parts of one text that are cut out together.
+ASKED_AT_ONCE = 1000
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,15 +128,14 @@ def _cut_words(margin: int):
         for batch in batches:
             hashes, at = _word_hashes(batch["text"])
             hashes = hashes.astype(np.uint32)
-            rows = []
-            for wanted, a, b in zip(batch["wanted"].to_pylist(), at.tolist(), at[1:].tolist()):
-                for w in wanted:
+            for wanted, a, b in zip(batch["wanted"], at.tolist(), at[1:].tolist()):
+                rows = []
+                for w in wanted.as_py():
                     low, high = max(0, w["start"] - margin), min(b - a, w["stop"] + margin)
                     rows.append((w["chain"], w["side"], low, hashes[a + low:a + high].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 4,
-                                                (pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
-                names=["chain", "side", "low", "words"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
+                    names=["chain", "side", "low", "words"])
     return cut
 
 
@@ -224,8 +225,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     want = lambda side, name, start, stop: chained.select(
         F.col(name).alias("name"), F.struct("chain", F.lit(side).alias("side"), F.col(start).alias("start"),
                                             F.col(stop).alias("stop")).alias("w"))
-    wanted = (want(0, "name", "start", "stop").unionByName(want(1, "other", "other_start", "other_stop"))
-              .groupBy("name").agg(F.collect_list("w").alias("wanted")).join(texts.select("name", "id"), "name"))
+    asked = want(0, "name", "start", "stop").unionByName(want(1, "other", "other_start", "other_stop"))
+    # a text that very many others are matched with is asked in several rows
+    rounds = asked.groupBy("name").agg(F.ceil(F.count("*") / ASKED_AT_ONCE).alias("rounds"))
+    wanted = (asked.join(rounds, "name").groupBy("name", F.pmod(F.xxhash64("w.chain"), "rounds").alias("round"))
+              .agg(F.collect_list("w").alias("wanted")).join(texts.select("name", "id"), "name"))
     sides = rows.join(wanted, ["name", "id"]).select("text", "wanted").mapInArrow(
         _cut_words(margin), "chain long, side int, low long, words binary")
     passages = (sides.join(chained, "chain")
