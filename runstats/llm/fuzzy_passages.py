@@ -16,16 +16,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from runstats.llm.textbytes import range_hashes, utf8, word_windows, words
+from runstats.llm.textbytes import SLICE, range_hashes, row_slices, utf8, word_windows, words
 from runstats.session import cut_lineage
 
 SEED_WORDS = 5
 #: One seed at least in so many neighbouring ones.
 SEED_EVERY = 24
+_PLACE = np.uint64((SLICE << 1) - 1)
 #: Cost of a skipped word in either text; a seed is worth its words.
 SKIP_COST = 0.1
 #: Parts of one text that are cut out together.
 ASKED_AT_ONCE = 1000
+#: Chains that are extended together.
+ALIGNED_AT_ONCE = 10_000
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,11 +41,15 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def seeds(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, first word and hash of the sampled seeds: the smallest of each ``SEED_EVERY`` neighbours."""
     windows = word_windows(hashes, SEED_WORDS)
-    n = len(windows) - SEED_EVERY + 1
-    if n <= 0:
-        low = np.zeros(0, np.int64)
-    else:
-        low = np.unique(np.lib.stride_tricks.sliding_window_view(windows, SEED_EVERY).argmin(1) + np.arange(n))
+    low = [np.zeros(0, np.int64)]
+    for i in range(0, len(windows) - SEED_EVERY + 1, SLICE):
+        part = windows[i:i + SLICE + SEED_EVERY - 1]
+        # the place in the lowest bits tells where the smallest one is
+        least = part & ~_PLACE | np.arange(len(part), dtype=np.uint64)
+        for step in (1, 2, 4, 8, SEED_EVERY - 16):
+            least = np.minimum(least[:-step], least[step:])
+        low.append(i + (least[np.append(True, least[1:] != least[:-1])] & _PLACE).astype(np.int64))
+    low = np.unique(np.concatenate(low))
     # short rows have no full neighbourhood of their own; they give their smallest seed
     short = np.flatnonzero((np.diff(at) >= SEED_WORDS) & (np.diff(at) < SEED_WORDS + SEED_EVERY))
     own = [a + int(windows[a:b - SEED_WORDS + 1].argmin()) for a, b in zip(at[short].tolist(), at[short + 1].tolist())]
@@ -55,11 +62,11 @@ def seeds(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        names, first = np.unique(batch["name"].to_numpy(), return_index=True)
-        hashes, at = _word_hashes(batch["text"].take(pa.array(first)))
-        row, place, seed = seeds(hashes, at)
-        yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(names[row]),
-                                          pa.array(place.astype(np.int32))], names=["seed", "name", "place"])
+        for rows in row_slices(batch["text"]):
+            names, first = np.unique(batch["name"][rows].to_numpy(), return_index=True)
+            row, place, seed = seeds(*_word_hashes(batch["text"][rows].take(pa.array(first))))
+            yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(names[row]),
+                                              pa.array(place.astype(np.int32))], names=["seed", "name", "place"])
 
 
 class Best:
@@ -125,32 +132,60 @@ def _chain(table: pa.Table) -> pa.Table:
 def _cut_words(margin: int):
     """The word hashes that each chain needs of a text, with some more on both sides."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole[rows] for whole in batches for rows in row_slices(whole["text"])):
             hashes, at = _word_hashes(batch["text"])
             hashes = hashes.astype(np.uint32)
-            for wanted, a, b in zip(batch["wanted"], at.tolist(), at[1:].tolist()):
-                rows = []
-                for w in wanted.as_py():
-                    low, high = max(0, w["start"] - margin), min(b - a, w["stop"] + margin)
-                    rows.append((w["chain"], w["side"], low, hashes[a + low:a + high].tobytes()))
+            wanted = batch["wanted"].flatten()
+            chain, side, start, stop = (wanted.field(c).to_numpy() for c in ("chain", "side", "start", "stop"))
+            row = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths().to_numpy())
+            name = batch["name"].to_numpy()[row]
+            low = np.maximum(start - margin, 0)
+            n = np.minimum(at[row + 1] - at[row], stop + margin) - low
+            ends = np.cumsum(n)
+            i = 0
+            while i < len(n):
+                before = ends[i] - n[i]
+                j = max(i + 1, int(np.searchsorted(ends, before + SLICE, "right")))
+                part = slice(i, j)
+                places = np.arange(before, ends[j - 1]) + np.repeat((at[row] + low - ends + n)[part], n[part])
+                offsets = 4 * (np.append(before, ends[part]) - before).astype(np.int32)
+                words = pa.Array.from_buffers(pa.binary(), j - i, [None, pa.py_buffer(offsets), pa.py_buffer(hashes[places])])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
-                    names=["chain", "side", "low", "words"])
+                    [*(pa.array(c[part]) for c in (chain, side, name, low, start, stop)), words],
+                    names=["chain", "side", "name", "low", "start", "stop", "words"])
+                i = j
     return cut
 
 
-def reach(a: np.ndarray, b: np.ndarray) -> int:
-    """How many words of both to add to a match: up to where equal words most outnumber half of the others."""
-    n = min(len(a), len(b))
-    if not n:
-        return 0
-    gain = np.cumsum(np.where(a[:n] == b[:n], 1, -2))
-    best = int(gain.argmax())
-    return best + 1 if gain[best] > 0 else 0
+def reach(words: np.ndarray, a: np.ndarray, b: np.ndarray, n: np.ndarray, step: int) -> np.ndarray:
+    """For each match, how many words to add to it: up to where equal ones most outnumber half of the others.
+
+    ``a`` and ``b`` are the places in ``words`` of the next word on either
+    side of the match, ``n`` how many there are, and ``step`` leads from one to
+    the next.
+    """
+    if not n.any():
+        return np.zeros(len(n), np.int64)
+    on = np.arange(int(n.max()))
+    at = lambda place: words[np.clip(place[:, None] + step * on, 0, len(words) - 1)]
+    equal = (at(a) == at(b)) & (on < n[:, None])
+    gain = np.cumsum(np.where(equal, 1, -2), 1)
+    best = gain.argmax(1)
+    return np.where(gain[np.arange(len(n)), best] > 0, best + 1, 0)
 
 
 def edits(a: np.ndarray, b: np.ndarray) -> int:
     """Words to insert, delete or change between two passages, a column of the table in each integer."""
+    short = min(len(a), len(b))
+    differ = np.flatnonzero(a[:short] != b[:short])
+    first = int(differ[0]) if len(differ) else short
+    a, b = a[first:], b[first:]
+    short -= first
+    differ = np.flatnonzero(a[len(a) - short:] != b[len(b) - short:])
+    same = short - int(differ[-1]) - 1 if len(differ) else short
+    a, b = a[:len(a) - same], b[:len(b) - same]
+    if not len(a) or not len(b):
+        return max(len(a), len(b))
     masks: dict[int, int] = {}
     for i, w in enumerate(a.tolist()):
         masks[w] = masks.get(w, 0) | 1 << i
@@ -169,27 +204,29 @@ def edits(a: np.ndarray, b: np.ndarray) -> int:
 
 def _align(min_words: int, min_similarity: float):
     def align(table: pa.Table) -> pa.Table:
-        sides: dict[int, dict] = {}
-        for row in table.to_pylist():
-            sides.setdefault(row["chain"], row)[row["side"]] = row["low"], np.frombuffer(row["words"], np.uint32)
-        out = []
-        for row in sides.values():
-            if 0 not in row or 1 not in row:
-                continue
-            (low, a), (other_low, b) = row[0], row[1]
-            s, e, t, f = (row["start"] - low, row["stop"] - low, row["other_start"] - other_low,
-                          row["other_stop"] - other_low)
-            left, right = reach(a[:s][::-1], b[:t][::-1]), reach(a[e:], b[f:])
+        data, offsets = utf8(table["words"].combine_chunks())
+        words = data.view(np.uint32)
+        columns = {c: table[c].to_numpy() for c in ("chain", "side", "name", "low", "start", "stop")}
+        columns |= {"from": offsets[:-1] // 4, "to": offsets[1:] // 4}
+        order = np.lexsort([columns["side"], columns["chain"]])
+        # repeated rows give the same side twice
+        last = np.flatnonzero(np.diff(columns["chain"][order]) == 0)
+        last = last[np.diff(columns["side"][order])[last] == 1]
+        found = []
+        for i in range(0, len(last), ALIGNED_AT_ONCE):
+            a, b = ({c: x[order[last[i:i + ALIGNED_AT_ONCE] + k]] for c, x in columns.items()} for k in (0, 1))
+            s, e, t, f = (x[c] - x["low"] + x["from"] for x in (a, b) for c in ("start", "stop"))
+            left = reach(words, s - 1, t - 1, np.minimum(s - a["from"], t - b["from"]), -1)
+            right = reach(words, e, f, np.minimum(a["to"] - e, b["to"] - f), 1)
             s, e, t, f = s - left, e + right, t - left, f + right
-            if min(e - s, f - t) < min_words:
-                continue
-            one, two = a[s:e], b[t:f]
-            same = np.array_equal(one, two)
-            similarity = 1.0 if same else 1 - edits(one, two) / max(len(one), len(two))
-            if similarity >= min_similarity:
-                out.append((row["name"], row["other"], s + low, e + low, t + other_low, f + other_low, similarity))
-        kinds = [pa.int64()] * 6 + [pa.float64()]
-        return pa.table([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 7, kinds)],
+            to_a, to_b = a["low"] - a["from"], b["low"] - b["from"]
+            long = np.minimum(e - s, f - t) >= min_words
+            similarity = np.array([1 - edits(words[s:e], words[t:f]) / max(e - s, f - t)
+                                   for s, e, t, f in zip(*(x[long].tolist() for x in (s, e, t, f)))])
+            rows = [x[long] for x in (a["name"], b["name"], s + to_a, e + to_a, t + to_b, f + to_b)] + [similarity]
+            found.append([x[similarity >= min_similarity] for x in rows])
+        kinds = [np.int64] * 6 + [np.float64]
+        return pa.table([np.concatenate([np.zeros(0, kind), *c]) for kind, c in zip(kinds, list(zip(*found)) or [()] * 7)],
                         names=["name", "other", "start_word", "stop_word", "other_start", "other_stop", "similarity"])
     return align
 
@@ -207,10 +244,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text")).dropna()
             .withColumn("name", F.xxhash64("text")))
-    found = rows.select("name", "text").mapInArrow(_find_seeds, "seed long, name long, place int")
+    found = cut_lineage(rows.select("name", "text").mapInArrow(_find_seeds, "seed long, name long, place int"))
     place = F.struct("name", "place")
-    shared = (found.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .filter("first.name <> last.name"))
+    # written out, so that a seed of very many texts can be split in the join
+    shared = cut_lineage(found.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                         .filter("first.name <> last.name"))
     others = F.explode(F.array("first", "last")).alias("other")
     pairs = (found.join(shared, "seed").select("name", "place", others).filter("name <> other.name")
              .select("name", F.col("place").cast("long"), F.col("other.name").alias("other"),
@@ -221,7 +259,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     chained = cut_lineage(chained.filter(F.col("stop") - F.col("start") + 2 * margin >= min_words)
                           .withColumn("chain", F.monotonically_increasing_id()))
 
-    texts = cut_lineage(rows.groupBy("name").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
+    ids = cut_lineage(rows.select("id", "name", F.regexp_count("text", F.lit("[^ \t-\r]+")).cast("long").alias("n"))
+                      .distinct())
+    texts = ids.groupBy("name").agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
     want = lambda side, name, start, stop: chained.select(
         F.col(name).alias("name"), F.struct("chain", F.lit(side).alias("side"), F.col(start).alias("start"),
                                             F.col(stop).alias("stop")).alias("w"))
@@ -230,22 +270,18 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     rounds = asked.groupBy("name").agg(F.ceil(F.count("*") / ASKED_AT_ONCE).alias("rounds"))
     wanted = (asked.join(rounds, "name").groupBy("name", F.pmod(F.xxhash64("w.chain"), "rounds").alias("round"))
               .agg(F.collect_list("w").alias("wanted")).join(texts.select("name", "id"), "name"))
-    sides = rows.join(wanted, ["name", "id"]).select("text", "wanted").mapInArrow(
-        _cut_words(margin), "chain long, side int, low long, words binary")
-    passages = (sides.join(chained, "chain")
-                .groupBy(F.pmod("chain", F.lit(4 * partitions)).alias("bucket"))
+    sides = rows.join(wanted, ["name", "id"]).select("name", "text", "wanted").mapInArrow(
+        _cut_words(margin), "chain long, side int, name long, low long, start long, stop long, words binary")
+    passages = (sides.groupBy(F.pmod("chain", F.lit(4 * partitions)).alias("bucket"))
                 .applyInArrow(_align(min_words, min_similarity),
                               "name long, other long, start_word long, stop_word long, other_start long, "
                               "other_stop long, similarity double"))
 
-    ids = rows.select("id", "name").distinct()
     own = (passages.join(texts.select(F.col("name").alias("other"), F.col("id").alias("other_id")), "other")
-           .join(ids, "name").drop("name", "other"))
-    n_words = F.size(F.filter(F.split("text", "[ \t-\r]+"), lambda w: w != "")).cast("long")
+           .join(ids.select("id", "name"), "name").drop("name", "other"))
     other = texts.filter("id <> last_id").select("name", F.col("id").alias("first_id"), "last_id")
-    copies = (rows.join(other, "name").distinct()
+    copies = (ids.filter(F.col("n") >= min_words).join(other, "name")
               .withColumn("other_id", F.when(F.col("id") == F.col("first_id"), F.col("last_id")).otherwise(F.col("first_id")))
-              .withColumn("n", n_words).filter(F.col("n") >= min_words)
               .select("id", "other_id", F.lit(0).cast("long").alias("start_word"), F.col("n").alias("stop_word"),
                       F.lit(0).cast("long").alias("other_start"), F.col("n").alias("other_stop"),
                       F.lit(1.0).alias("similarity")))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from runstats.llm.components import connected_components
-from runstats.llm.textbytes import mixed, range_hashes, utf8, word_windows, words
+from runstats.llm.textbytes import mixed, range_hashes, row_slices, utf8, word_windows, words
 from runstats.session import cut_lineage
 
 WORDS = 5
@@ -33,16 +33,17 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     A-Z are read as a-z and words are parted by ASCII white space. A row
     without words gives none.
     """
-    data, offsets = utf8(texts)
-    starts, ends = words(data, offsets)
-    hashes = range_hashes(data, starts, ends, fold=True)
-    windows = word_windows(hashes, WORDS)
-    at = np.searchsorted(starts, offsets).tolist()
-    for a, b in zip(at, at[1:]):
-        if b - a >= WORDS:
-            yield np.unique(windows[a:b - WORDS + 1])
-        else:
-            yield word_windows(hashes[a:b], b - a) if b > a else hashes[:0]
+    for rows in row_slices(texts):
+        data, offsets = utf8(texts[rows])
+        starts, ends = words(data, offsets)
+        hashes = range_hashes(data, starts, ends, fold=True)
+        windows = word_windows(hashes, WORDS)
+        at = np.searchsorted(starts, offsets).tolist()
+        for a, b in zip(at, at[1:]):
+            if b - a >= WORDS:
+                yield np.unique(windows[a:b - WORDS + 1])
+            else:
+                yield word_windows(hashes[a:b], b - a) if b > a else hashes[:0]
 
 
 def set_id(shingles: np.ndarray) -> int:
