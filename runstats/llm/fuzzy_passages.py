@@ -41,6 +41,8 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def seeds(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, first word and hash of the sampled seeds: the smallest of each ``SEED_EVERY`` neighbours."""
     windows = word_windows(hashes, SEED_WORDS)
+    # neighbourhoods that lie in one row
+    whole = np.repeat(at[1:], np.diff(at)) - np.arange(at[-1]) >= SEED_WORDS + SEED_EVERY - 1
     low = [np.zeros(0, np.int64)]
     for i in range(0, len(windows) - SEED_EVERY + 1, SLICE):
         part = windows[i:i + SLICE + SEED_EVERY - 1]
@@ -48,7 +50,7 @@ def seeds(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
         least = part & ~_PLACE | np.arange(len(part), dtype=np.uint64)
         for step in (1, 2, 4, 8, SEED_EVERY - 16):
             least = np.minimum(least[:-step], least[step:])
-        low.append(i + (least[np.append(True, least[1:] != least[:-1])] & _PLACE).astype(np.int64))
+        low.append(i + (least[whole[i:i + len(least)]] & _PLACE).astype(np.int64))
     low = np.unique(np.concatenate(low))
     # short rows have no full neighbourhood of their own; they give their smallest seed
     short = np.flatnonzero((np.diff(at) >= SEED_WORDS) & (np.diff(at) < SEED_WORDS + SEED_EVERY))

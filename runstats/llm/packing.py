@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from runstats.llm.textbytes import utf8
+from runstats.llm.textbytes import row_slices, utf8
 from runstats.session import cut_lineage
 
 _TOKENIZERS: dict[int, object] = {}
@@ -123,20 +123,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
         for batch in batches:
-            sizes = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
-            low = 0
-            while low < len(batch):
-                before = sizes[low - 1] if low else 0
-                high = max(low + 1, int(np.searchsorted(sizes, before + batch_bytes, "right")))
-                ids, starts = _encode(tokenizer, batch["text"].slice(low, high - low))
+            for part in row_slices(batch["text"], batch_bytes):
+                ids, starts = _encode(tokenizer, batch["text"][part])
                 rows = []
-                for doc, a, b in zip(batch["id"].slice(low, high - low).to_pylist(), starts, starts[1:], strict=False):
+                for doc, a, b in zip(batch["id"][part].to_pylist(), starts, starts[1:], strict=False):
                     own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
                     for piece, at in enumerate(range(0, len(own), size)):
                         raw = own[at:at + size].tobytes()
                         rows.append((doc, piece, at, len(raw) // 4, zlib.crc32(raw), raw if with_ids else None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-                low = high
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
         cut, "id long, piece int, start long, length long, ids_crc32 long, ids binary")

@@ -1,9 +1,10 @@
 import os
-import random
 
 import pytest
 from pyspark.sql import types as T
 
+from made_texts import changed, prose
+
 SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()),
                        # columns with names that the operators also use
                        T.StructField("name", T.StringType()), T.StructField("id", T.LongType())])
@@ -15,18 +16,6 @@ def frame(spark):
     return lambda rows: spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
 
 
-def prose(seed: int, n: int, vocabulary: int = 400) -> str:
-    """Words made up for the tests."""
-    r = random.Random(seed)
-    return " ".join("".join(random.Random(r.randrange(vocabulary)).choices("abcdeéß", k=6)) for _ in range(n))
-
-
-def changed(text: str, seed: int, share: float) -> str:
-    """The text with a share of its words replaced."""
-    r = random.Random(seed)
-    return " ".join(f"new{r.randrange(10**6)}" if r.random() < share else w for w in text.split(" "))
-
-
 @pytest.fixture(scope="session")
 def corpus() -> list[tuple[int | None, str | None]]:
     """Made-up documents: odd ones, copies, near copies, shared passages, licence lines and a long text."""

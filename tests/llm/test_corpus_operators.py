@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from conftest import changed, prose
+from made_texts import changed, prose
 from pyspark.sql import functions as F
 
 from runstats.llm import (byte_bpe, components, exact_dedup, fuzzy_passages, jaccard_join, license_scan, packing,

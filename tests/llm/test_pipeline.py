@@ -1,7 +1,7 @@
 """The corpus pipeline, stage by stage, over made-up documents."""
 
 import corpus_pipeline
-from conftest import changed, prose
+from made_texts import changed, prose
 
 
 def test_stages_keep_one_of_each_text(spark, frame):
