@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from runstats.model import FINAL_STATE, PIPELINE_STATES, SPAN_END, SPAN_START
 
@@ -72,29 +72,37 @@ def first_events(events: DataFrame, pick: str = "earliest") -> DataFrame:
     ``earliest`` takes the smallest instant; ``first`` takes the event
     recorded first, by ``(source, seq)``, breaking ties by the smaller instant.
     """
-    ev = valid_events(events)
+    return valid_events(events).groupBy(ID, STATE).agg(_entry_time(pick).alias(TS))
+
+
+def _entry_time(pick: str, where: Column | None = None) -> Column:
+    """The aggregate that picks one entry time, of the events that meet ``where``."""
+    only = (lambda c: c) if where is None else (lambda c: F.when(where, c))
     if pick == "earliest":
-        agg = F.min(TS)
-    elif pick == "first":
-        agg = F.min(F.struct(SOURCE, SEQ, TS))[TS]
-    else:
-        raise ValueError(f"pick must be 'earliest' or 'first', not {pick!r}")
-    return ev.groupBy(ID, STATE).agg(agg.alias(TS))
+        return F.min(only(F.col(TS)))
+    if pick == "first":
+        return F.min(only(F.struct(SOURCE, SEQ, TS)))[TS]
+    raise ValueError(f"pick must be 'earliest' or 'first', not {pick!r}")
 
 
-def state_matrix(events: DataFrame, states=PIPELINE_STATES, names=None) -> DataFrame:
-    """One row per run with the earliest entry time of each listed state.
+def state_matrix(events: DataFrame, states=PIPELINE_STATES, names=None, pick: str = "earliest") -> DataFrame:
+    """One row per run with one entry time of each listed state, picked as in :func:`first_events`.
 
     Each state becomes one conditional ``min``, computed in a single
     aggregation with map-side partial aggregation, so a run with very many
     events is reduced before the shuffle.  Events in other states still give
     their run a row.  ``names`` overrides the output column names (positional
     names avoid clashes when state text is not a valid column name).
+
+    With ``states=None`` every state found in the events gets a column named
+    by its text, in sorted order; finding them takes a job of its own.
     """
+    if states is None:
+        return first_events(events, pick).groupBy(ID).pivot(STATE).agg(F.min(TS))
     states = list(states)
     names = list(names) if names is not None else states
     ev = valid_events(events)
-    aggs = [F.min(F.when(F.col(STATE) == F.lit(s), F.col(TS))).alias(n) for s, n in zip(states, names)]
+    aggs = [_entry_time(pick, F.col(STATE) == F.lit(s)).alias(n) for s, n in zip(states, names)]
     return ev.groupBy(ID).agg(*aggs)
 
 

@@ -121,15 +121,21 @@ def approx_step_percentiles(durations: DataFrame, model: StepModel = DEFAULT_MOD
                             percentiles=DEFAULT_PERCENTILES, accuracy: int = 10000) -> DataFrame:
     """Approximate percentiles from mergeable quantile sketches.
 
-    Each returned value is one of the step's durations whose rank is within
-    ``n / accuracy`` of the exact position.
+    Each returned value is one of the step's durations, the nearest to the
+    exact position ``p * (n - 1)`` up to ``n / 100``.  A sketch is asked for a
+    share of ``n``, so for small steps, where one position is more than that,
+    the share that means the nearest position is chosen by ``n``.
     """
     names = [_pct_name(p) for p in percentiles]
+    sizes = range(1, 100)
+    shares = [share for p in percentiles for share in (*(p + (0.5 - p) / n for n in sizes), p)]
     agg = durations.where(F.col("duration_ms").isNotNull()).groupBy("step_no").agg(
-        F.percentile_approx("duration_ms", list(percentiles), accuracy).alias("_q"))
+        F.percentile_approx("duration_ms", shares, accuracy).alias("_q"),
+        F.least(F.count(F.lit(1)), F.lit(len(sizes) + 1)).cast("int").alias("_n"))
     out = _all_steps(durations.sparkSession, model).join(agg, "step_no", "left")
     return out.select(F.col("step_no").cast("int"), "step",
-                      *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
+                      *[F.col("_q")[F.col("_n") - 1 + i * (len(sizes) + 1)].cast("bigint").alias(n)
+                        for i, n in enumerate(names)])
 
 
 def grouped_report(durations: DataFrame, group_cols, percentiles=DEFAULT_PERCENTILES) -> DataFrame:

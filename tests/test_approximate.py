@@ -3,7 +3,8 @@
 import duckdb
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
+from runstats.operators.stats import approx_step_percentiles
 from runstats.plans import runs
 
 
@@ -35,3 +36,11 @@ def test_approx_percentiles_rank_bound(spark, scale):
             positions = [i for i, x in enumerate(values) if x == v]
             assert positions, (step, name, v)
             assert min(abs(i - p * (n - 1)) for i in positions) <= 0.01 * n, (step, name)
+
+
+@pytest.mark.parametrize("n", [1, 2, 7, 60, 99, 100, 250])
+def test_approx_percentiles_take_the_nearest_position(spark, n):
+    durations = spark.range(n).selectExpr("1 AS step_no", "id AS duration_ms")
+    row = approx_step_percentiles(durations).where("step_no = 1").first()
+    for p, name in ((0.1, "percentile10"), (0.5, "percentile50"), (0.9, "percentile90")):
+        assert abs(row[name] - p * (n - 1)) <= max(0.5, 0.01 * n) + 1e-9, (n, name, row[name])

@@ -171,3 +171,25 @@ def test_bad_order_option_is_an_error(spark):
     d = steps.step_durations(complete_runs(spark))
     with pytest.raises(ValueError):
         ranking.top_per_step(d, "medium")
+
+
+def test_matrix_over_states_found_and_first_recorded(spark):
+    e = spark.createDataFrame([
+        ("a", "a.json", 0, "QUEUED", 50), ("a", "a.json", 1, "QUEUED", 20), ("a", "a.json", 2, "own state", 70),
+        ("b", "b.json", 0, "own state", 5), ("b", "b.json", 1, None, 6)], EVENT_SCHEMA)
+    for pick, queued in (("earliest", 20), ("first", 50)):
+        found = ev.state_matrix(e, states=None, pick=pick)
+        assert found.columns == ["id", "QUEUED", "own state"]
+        assert sorted(map(tuple, found.collect())) == [("a", queued, 70), ("b", None, 5)]
+        listed = ev.state_matrix(e, ["own state", "QUEUED", "absent"], pick=pick)
+        assert {tuple(r) for r in listed.collect()} == {("a", 70, queued, None), ("b", 5, None, None)}
+    with pytest.raises(ValueError):
+        ev.state_matrix(e, pick="last")
+
+
+def test_ordered_report_is_in_order(spark):
+    rows = ranking.order_report(
+        ranking.top_per_step(steps.step_durations(complete_runs(spark)), "slowest", 5).repartition(5), "slowest").collect()
+    assert len(rows) == 55
+    order = [(r.step_no, -r.duration_ms, r.id) for r in rows]
+    assert order == sorted(order)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from runstats.plans import runs, shared
 from runstats.streaming import jobs
 

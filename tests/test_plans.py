@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from runstats.plans import documents, employees, landing, runs, shared
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF",

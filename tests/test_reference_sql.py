@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from conftest import data_dir
+from folders import data_dir
 from runstats.plans import documents, employees, landing, runs, shared
 from runstats.plans.sql import reference_sql
 
