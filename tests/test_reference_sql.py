@@ -4,10 +4,10 @@ import pytest
 
 from compare import assert_same
 from folders import data_dir
-from runstats.plans import documents, employees, landing, runs, shared
+from runstats.plans import documents, employees, landing, report_jobs, runs, shared
 from runstats.plans.sql import reference_sql
 
-MODULES = (runs, documents, employees, landing, shared)
+MODULES = (runs, documents, employees, landing, shared, report_jobs)
 SQL = reference_sql()
 
 
