@@ -8,7 +8,9 @@ throughout. The others are compared with all different stretches of their
 anchor: shards of them get Burrows-Wheeler transforms, and these are merged by
 refining how they interleave, letter by letter, which also shows how long the
 common prefixes are. No suffix is sorted again. A letter stands for
-``LETTER`` bytes, so ``SIZE // LETTER`` refinements tell all repeats.
+``LETTER`` bytes, so ``SIZE // LETTER`` refinements tell all repeats. An anchor
+with very many different stretches would be too much for one task; there every
+string is counted by its hash instead.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from runstats.llm.textbytes import SLICE, mixed, running_sums, utf8
+from runstats.llm.textbytes import SLICE, mixed, row_slices, running_sums, utf8
 from runstats.session import cut_lineage
 
 SIZE = 400
@@ -220,33 +222,61 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for name, text, wanted in zip(*(batch[c].to_pylist() for c in ("name", "text", "wanted"))):
             text = (text or "").encode()
-            rows += [(name, w["anchor"], w["first"], text[w["first"]:w["last"] + SIZE]) for w in wanted]
-        columns = list(zip(*rows)) or [()] * 4
+            rows += [(name, w["anchor"], w["many"], w["first"], text[w["first"]:w["last"] + SIZE]) for w in wanted]
+        columns = list(zip(*rows)) or [()] * 5
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-            names=["name", "anchor", "first", "piece"])
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary()))],
+            names=["name", "anchor", "many", "first", "piece"])
+
+
+def _hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of these stretches: where it starts, its anchor and its hash."""
+    for batch in (whole[rows] for whole in batches for rows in row_slices(whole["piece"], SLICE)):
+        data, offsets = utf8(batch["piece"])
+        n = np.diff(offsets) - SIZE + 1
+        row = np.repeat(np.arange(len(n)), n)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        at = offsets[row] + place
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (batch["name"].to_numpy()[row], batch["first"].to_numpy()[row] + place,
+                                   batch["anchor"].to_numpy()[row],
+                                   _hashes(*running_sums(data), at, at + SIZE).view(np.int64))],
+            names=["name", "start", "anchor", "string"])
+
+
+def _counted(pieces: DataFrame) -> DataFrame:
+    """``name, start, stop`` of the strings that are in several of these stretches, for any number of them."""
+    strings = pieces.mapInArrow(_hash_strings, "name long, start long, anchor long, string long")
+    # written out, so that a string of very many stretches can be split in the join
+    repeated = cut_lineage(strings.groupBy("anchor", "string").count().filter("count > 1").drop("count"))
+    return strings.join(repeated, ["anchor", "string"]).select("name", "start", (F.col("start") + SIZE).alias("stop"))
 
 
-def repeated_spans(rows: DataFrame) -> DataFrame:
+def repeated_spans(rows: DataFrame, most_stretches: int = 1 << 12) -> DataFrame:
     """``name, spans`` for rows ``name, text`` that hold repeated strings.
 
-    ``spans`` are the sorted maximal runs of covered bytes. Rows of one name
-    have the same text and get the same spans.
+    ``spans`` are runs of covered bytes that may overlap. Rows of one name
+    have the same text and get the same spans. Up to ``most_stretches``
+    different stretches of an anchor are compared in one task.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = cut_lineage(rows.filter(F.octet_length("text") >= SIZE)
                         .mapInArrow(_find_stretches, "name long, first int, last int, anchor long, whole long"))
     wholes = cut_lineage(found.groupBy("anchor", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("name", "first", "last")).alias("at")))
-    shared = wholes.groupBy("anchor").agg(F.count("*").alias("n_wholes")).filter("n_wholes > 1")
+    shared = (wholes.groupBy("anchor").agg(F.count("*").alias("n_wholes")).filter("n_wholes > 1")
+              .select("anchor", (F.col("n_wholes") > most_stretches).alias("many")))
 
     recurring = (found.join(wholes.filter("n > 1").select("anchor", "whole"), ["anchor", "whole"])
                  .select("name", F.col("first").cast("long").alias("start"), (F.col("last") + SIZE).cast("long").alias("stop")))
-    wanted = (wholes.join(shared, "anchor", "left_semi").select("at.name", F.struct("anchor", "at.first", "at.last").alias("w"))
+    wanted = (wholes.join(shared, "anchor").select("at.name", F.struct("anchor", "many", "at.first", "at.last").alias("w"))
               .groupBy("name").agg(F.collect_list("w").alias("wanted")))
     pieces = (rows.join(wanted, "name")
-              .mapInArrow(_cut_pieces, "name long, anchor long, first long, piece binary"))
-    matched = (pieces.groupBy(F.pmod("anchor", F.lit(4 * partitions)).alias("bucket"))
+              .mapInArrow(_cut_pieces, "name long, anchor long, many boolean, first long, piece binary"))
+    if shared.filter("many").limit(1).count():
+        pieces = cut_lineage(pieces)
+        recurring = recurring.unionByName(_counted(pieces.filter("many")))
+    matched = (pieces.filter("not many").groupBy(F.pmod("anchor", F.lit(4 * partitions)).alias("bucket"))
                .applyInArrow(_compare, "name long, start long, stop long"))
     return recurring.unionByName(matched).groupBy("name").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
@@ -270,18 +300,20 @@ def _cut(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), ("kept", pa.binary())]))
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
+                    most_stretches: int = 1 << 12) -> DataFrame:
     """``docs`` with ``removed_spans`` and ``kept_bytes``: every text without the bytes of repeated strings.
 
     A byte goes if any ``SIZE``-byte string over it also starts elsewhere, in
     the same text or another; strings are judged on the texts as they came.
     Spans are maximal runs of removed bytes. What is kept may begin or end
     inside a character. A null text is an empty one. Repeated rows repeat each
-    other. Existing columns of these names are replaced.
+    other. Existing columns of these names are replaced. An anchor with more
+    than ``most_stretches`` different stretches is spread over many tasks.
     """
     docs = docs.drop("removed_spans", "kept_bytes")
     name = F.xxhash64(F.col(id_col), F.col(text))
-    spans = repeated_spans(docs.select(name.alias("name"), F.col(text).alias("text")))
+    spans = repeated_spans(docs.select(name.alias("name"), F.col(text).alias("text")), most_stretches)
     spans = spans.select(F.col("name").alias("_span_name"), F.col("spans").alias("_spans"))
     cut = F.arrow_udf(_cut, "spans array<struct<start long, stop long>>, kept binary")
     joined = docs.alias("d").join(spans, name == F.col("_span_name"), "left")

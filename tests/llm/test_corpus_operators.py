@@ -79,8 +79,11 @@ def test_byte_bpe_matches_library(frame, corpus, tokenizers):
         assert bytes(r.bytes) == (r.text or "").encode()
 
 
-def test_repeated_bytes_are_removed(frame, corpus):
-    out = repeated_text.without_repeats(frame(corpus)).collect()
+@pytest.mark.parametrize("most_stretches", [3, 4096])
+def test_repeated_bytes_are_removed(frame, corpus, most_stretches):
+    passage = prose(98, 70)
+    corpus = corpus + [(600 + i, f"{prose(600 + i, 60)} {passage} {prose(700 + i // 2, 60)}") for i in range(12)]
+    out = repeated_text.without_repeats(frame(corpus), most_stretches=most_stretches).collect()
     texts = [(t or "").encode() for _, t in corpus]
     count = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
 
