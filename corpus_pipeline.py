@@ -37,10 +37,14 @@ def exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id. Rows without an id stay."""
+    """One document of each group of near copies: the one with the smallest id.
+
+    Rows without an id stay, and so does an unrelated text that shares its id with a near copy.
+    """
     groups = jaccard_join.near_duplicates(docs)
-    dropped = groups.filter("id <> component_id").select(F.col("id").alias("_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_id"), "left_anti")
+    dropped = groups.filter("id <> component_id").select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    same = (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    return docs.join(dropped, same, "left_anti")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

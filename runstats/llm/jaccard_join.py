@@ -66,8 +66,9 @@ def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch["text"])]
         n, name = zip(*sets) if sets else ((), ())
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(n, pa.int64()), pa.array(name, pa.int64())],
-                                         names=["id", "n", "name"])
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], batch["text_hash"], pa.array(n, pa.int64()), pa.array(name, pa.int64())],
+            names=["id", "text_hash", "n", "name"])
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +190,7 @@ def _links(table: pa.Table) -> pa.Table:
     those to other sets are found from there.
     """
     sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-    ids, block = table["id"].to_numpy(), table["block"].to_numpy()
+    names, block = table["name"].to_numpy(), table["block"].to_numpy()
     lists, root = Lists(sets), list(range(len(sets)))
 
     def top(i: int) -> int:
@@ -207,9 +208,9 @@ def _links(table: pa.Table) -> pa.Table:
             if not at or top(i) != top(middle):
                 for j in lists.linked(i).tolist():
                     root[top(j)] = top(i)
-    tops = ids[[top(i) for i in range(len(sets))]]
-    other = tops != ids
-    return pa.table({"a": ids[other], "b": tops[other]})
+    tops = names[[top(i) for i in range(len(sets))]]
+    other = tops != names
+    return pa.table({"a": names[other], "b": tops[other]})
 
 
 def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,18 +252,21 @@ def _rarest(cells: np.ndarray):
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", block_sets: int = 1 << 12) -> DataFrame:
-    """One row per row of ``docs``: ``id, n_shingles, component_id``.
+    """One row per row of ``docs``: ``id, text_hash, n_shingles, component_id``.
 
     Texts are linked when their shingle sets have a Jaccard similarity of
     0.75 or more; ``component_id`` is the smallest id that links reach. A text
     without words is linked with nothing, a row without an id neither (its
     component is null). Equal shingles, and equal sets, are told by 64-bit
-    hashes. Blocks over ``block_sets`` sets are worked on in pairs of parts.
+    hashes. ``text_hash`` is the text's ``xxhash64``; it tells rows of one id
+    apart, whose texts are linked each for itself. Blocks over ``block_sets``
+    sets are worked on in pairs of parts.
     """
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    found = cut_lineage(rows.mapInArrow(_summary, "id long, n long, name long"))
+    found = cut_lineage(rows.withColumn("text_hash", F.xxhash64("text"))
+                        .mapInArrow(_summary, "id long, text_hash long, n long, name long"))
     sets = found.filter("n > 0").groupBy("name").agg(F.min("id").alias("id"), F.first("n").alias("n"))
 
     recurring = cut_lineage(
@@ -288,17 +292,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
              .withColumn("part", F.pmod(F.xxhash64("name"), "parts").cast("int")))
     pair = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                        lambda p: F.struct(F.least(p, "part").alias("x"), F.greatest(p, "part").alias("y")))
-    tasks = asked.select("id", "block", "shingles", "parts", F.explode(pair).alias("pair"))
+    tasks = asked.select("name", "block", "shingles", "parts", F.explode(pair).alias("pair"))
     key = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("block"), F.lit(4 * partitions))).otherwise(
         F.xxhash64("block", "pair"))
-    links = (tasks.select(key.alias("task"), "id", "block", "shingles")
+    links = (tasks.select(key.alias("task"), "name", "block", "shingles")
              .groupBy("task").applyInArrow(_links, "a long, b long"))
-    joined = connected_components(links)
+    joined = connected_components(links).withColumnRenamed("node", "name")
 
-    of_set = (sets.join(joined.withColumnRenamed("node", "id"), "id", "left")
-              .select("name", F.coalesce("component", "id").alias("component")))
+    least = joined.join(sets, "name").groupBy("component").agg(F.min("id").alias("least_id"))
+    of_set = (sets.join(joined.join(least, "component"), "name", "left")
+              .select("name", F.coalesce("least_id", "id").alias("component")))
     return (found.join(of_set, "name", "left")
-            .select("id", F.col("n").alias("n_shingles"),
+            .select("id", "text_hash", F.col("n").alias("n_shingles"),
                     F.when(F.isnotnull("id"), F.coalesce("component", "id")).alias("component_id")))
 
 

@@ -80,7 +80,7 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies that every document belongs to, named by its smallest id."""
-    return jaccard_join.near_duplicates(_documents(spark, tables)).withColumnRenamed("id", "doc_id")
+    return jaccard_join.near_duplicates(_documents(spark, tables)).drop("text_hash").withColumnRenamed("id", "doc_id")
 
 
 def shared_passages(spark: SparkSession, tables: str) -> DataFrame:

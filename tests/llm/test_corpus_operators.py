@@ -163,7 +163,7 @@ def test_near_duplicates_match_all_pairs(frame, corpus, block_sets):
     rows += [(400 + i, changed(prose(500, 60), i, 0.035)) for i in range(25)]
     out = jaccard_join.near_duplicates(frame([*rows, (None, rows[20][1])]).repartition(3), block_sets=block_sets).collect()
     want = near_groups(rows)
-    assert by_row(tuple(r) for r in out if r.id is not None) == by_row(want[i] for i, _ in rows)
+    assert by_row((r.id, r.n_shingles, r.component_id) for r in out if r.id is not None) == by_row(want[i] for i, _ in rows)
     assert [r.component_id for r in out if r.id is None] == [None]
 
 

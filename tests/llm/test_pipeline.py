@@ -20,3 +20,10 @@ def test_stages_keep_one_of_each_text(spark, frame):
     assert [texts[i] for i in range(4)] == clean
     assert passage[10:] not in texts[20] and passage[10:] not in texts[21]
     assert {r.doc_id for r in corpus_pipeline.pack(spark, docs, "").collect()} == {0, 1, 2, 3, 20, 21}
+
+
+def test_near_copy_leaves_other_text_of_its_id(spark, frame):
+    first, other, third = (prose(i, 150, 10**6) for i in range(3))
+    rows = [(1, first), (5, changed(first, 1, 0.01)), (5, other), (7, changed(other, 2, 0.01)), (8, third)]
+    kept = corpus_pipeline.near_copies(spark, frame(rows), "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, first), (5, other), (8, third)]
