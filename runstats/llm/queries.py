@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from runstats.llm import (byte_bpe, exact_dedup, fuzzy_passages, jaccard_join, license_scan, packing, quality_rules,
-                          repeated_text, sharding, token_counts)
+from runstats.llm import (byte_bpe, centroid_clusters, class_model, exact_dedup, fuzzy_passages, jaccard_join,
+                          license_scan, packing, quality_rules, repeated_text, sharding, token_alignment, token_counts)
 from runstats.plans.tables import load
 
 SHARDS = 16
@@ -103,3 +103,21 @@ def quality_ledger(spark: SparkSession, tables: str) -> DataFrame:
     return entries.select("doc_id", *[F.col(f"measures.{m}") for m in quality_rules.MEASURES if m != "n_lines"],
                           (~quality_rules.passes(failed, "base")).alias("base_failed"),
                           quality_rules.passes(failed, "v1").alias("kept"), failed)
+
+
+def token_alignments(spark: SparkSession, tables: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer's tokens line up in every document."""
+    aligned, _ = token_alignment.align_tokens(_documents(spark, tables), tokenizer_file("byte_bpe_50k.json"),
+                                              tokenizer_file("piece_bpe_32k.model"))
+    return aligned.withColumnRenamed("id", "doc_id")
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The nearest of 40 centroids for every embedding, after five rounds."""
+    return centroid_clusters.cluster(load(spark, tables, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def class_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document by single words and by word classes; a tenth of them is held out."""
+    number = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    return class_model.class_scores(_documents(spark, tables), number % 10 == 0).withColumnRenamed("id", "doc_id")
