@@ -121,3 +121,16 @@ def word_windows(hashes: np.ndarray, size: int) -> np.ndarray:
         out = out * np.uint64(_BASE) + hashes[k:k + n]
     return mixed(out)
 
+
+
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Numbers from 0 to 2**32 - 1 in few bytes: equal places of all numbers side by side, compressed."""
+    planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    """The numbers that ``pack_numbers`` was given."""
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)

@@ -15,44 +15,64 @@ counts over all texts are found by joining those lists.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from runstats.llm.textbytes import row_slices, utf8
+from runstats.llm.textbytes import pack_numbers, row_slices, unpack_numbers, utf8
 from runstats.llm.token_counts import _processor
 from runstats.session import scratch_path
 
 _ALIGNERS: dict[int, Aligner] = {}
-#: Bytes of words whose alignment a worker remembers, before it starts afresh.
-REMEMBERED_BYTES = 1 << 21
 
-_BLOCK = {"pairs": pa.int64(), "held": pa.int64(), "words": pa.int32(), "word_ends": pa.int32(), "word_links": pa.int32(),
-          "sizes": pa.int32(), "ids": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(),
-          "n_links": pa.int64(), "groups_sha256": pa.string()}
-_DDL = {pa.int64(): "bigint", pa.int32(): "int", pa.string(): "string"}
+_BLOCK = pa.schema([
+    ("pairs", pa.list_(pa.int64())), ("held", pa.list_(pa.int64())), ("words", pa.binary()), ("links", pa.binary()),
+    ("links_of_word", pa.binary()), ("words_of_row", pa.binary()), ("ids", pa.list_(pa.int64())),
+    *[(n, pa.list_(pa.int64())) for n in ("n_a", "n_b", "n_groups", "n_links")], ("groups_sha256", pa.list_(pa.string()))])
+_BLOCK_DDL = ("pairs array<bigint>, held array<bigint>, words binary, links binary, links_of_word binary, "
+              "words_of_row binary, ids array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, "
+              "n_links array<bigint>, groups_sha256 array<string>")
 _RESULT = ("id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
 
-def word_cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Where words start: at each row's start, and at each single space between two visible characters.
+_LETTER, _STOP = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_STOP[list(b".,;:!?")] = True
 
-    White space beyond ASCII starts with the bytes C2, E1, E2 or E3;
-    characters that start so never count as visible.
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for many numbers faster than hashing them."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
+def word_cuts(data: np.ndarray, starts: np.ndarray, stops: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start, and whether each stands between visible characters, so that any may be its neighbours.
+
+    Words start at each row's start, at each single space between two visible
+    characters and, with ``stops``, at such a line break and at a stop behind an
+    ASCII letter. White space beyond ASCII starts with the bytes C2, E1,
+    E2 or E3; characters that start so never count as visible.
     """
     unsure = np.isin(data, [0xC2, 0xE1, 0xE2, 0xE3])
     visible = (data > 32) & (data != 127)
-    before = np.zeros(len(data), bool)
-    before[1:] = visible[:-1]
-    before[2:] &= ~((data[1:-1] >= 128) & unsure[:-2])
-    before[3:] &= ~((data[2:-1] >= 128) & unsure[:-3])
-    behind = np.zeros(len(data), bool)
-    behind[:-1] = visible[1:] & ~unsure[1:]
-    cut = (data == 32) & before & behind
+    # by place between two bytes: what stands before it, and one byte on
+    before = np.append(False, visible)
+    before[2:] &= ~((data[1:] >= 128) & unsure[:-1])
+    before[3:] &= ~((data[2:] >= 128) & unsure[:-2])
+    behind = np.append(visible[1:] & ~unsure[1:], [False, False])[:len(data) + 1]
+    space = (data == 32) | (stops & (data == 10))
+    cut = space & before[:-1] & behind[:-1]
+    if stops:
+        cut[1:] |= _STOP[data[1:]] & _LETTER[data[:-1]]
     cut[starts] = True
-    return np.flatnonzero(cut)
+    first = np.flatnonzero(cut)
+    return first, space[first] & behind[first] & before[np.append(first[1:], len(data))[:len(first)]]
 
 
 def _token_ends(begins: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -71,7 +91,7 @@ def _token_ends(begins: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.n
 
 
 class Aligner:
-    """Both tokenizers, and the alignments of the words met so far."""
+    """Both tokenizers, and the bytes of their tokens."""
 
     def __init__(self, a_definition: bytes, b_model: bytes):
         import os
@@ -91,128 +111,144 @@ class Aligner:
         pieces = ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))
         self.b_bytes = {i: bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in pieces}
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.held = 0
-        self.texts: list[bytes] = []  # the groups of each word, as text
-        self.counts: list[tuple[int, int, int]] = []  # tokens of both and groups; -1 where bytes differ
-        self.links: list[np.ndarray] = []
+        # words may be parted from stops and line breaks behind them where no piece joins the two
+        self.stops = not any(re.search(rb"[A-Za-z][.,;:!?]|.\n|\n.", p, re.DOTALL) for p in self.b_bytes.values())
+        most = max(*self.a_bytes, *self.b_bytes) + 1
+        self.labels, self.most = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(most)], pa.large_string()), most
 
     def _tokens_a(self, text: str) -> tuple[np.ndarray, np.ndarray, bytes]:
         found = self.a.encode(text, add_special_tokens=False)
-        own = [self.a_bytes[i] for i in found.ids]
+        own_ids = found.ids
+        own = [self.a_bytes[i] for i in own_ids]
         # character places to byte places
         raw = np.frombuffer(text.encode(), np.uint8)
         at = np.append(np.flatnonzero(raw & 0xC0 != 0x80), len(raw))
-        places = at[np.array(found.offsets, np.int64).reshape(-1, 2)]
-        return np.array(found.ids, np.int64), _token_ends(places[:, 0], places[:, 1], np.fromiter(map(len, own), np.int64)), b"".join(own)
+        places = at[np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)]
+        return np.array(own_ids, np.int64), _token_ends(places[:, 0], places[:, 1], np.fromiter(map(len, own), np.int64)), b"".join(own)
 
     def _tokens_b(self, text: str) -> tuple[np.ndarray, np.ndarray, bytes]:
         found = self.b.encode(text[1:], return_type="proto", num_threads=1).pieces
         ids = [p.id for p in found]
         own = [self.b_bytes[i] for i in ids]
-        places = np.array([(p.begin, p.end) for p in found], np.int64).reshape(-1, 2) + 1
-        places[:1, 0] = 0  # the space that the model adds
-        return np.array(ids, np.int64), _token_ends(places[:, 0], places[:, 1], np.fromiter(map(len, own), np.int64)), b"".join(own)
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Align neighbouring words as one text, and keep each by itself."""
-        text = b"".join(words)
+        begins, ends = np.array([p.begin for p in found]) + 1, np.array([p.end for p in found]) + 1
+        begins[:1] = 0  # the space that the model adds
+        return np.array(ids, np.int64), _token_ends(begins, ends, np.fromiter(map(len, own), np.int64)), b"".join(own)
+
+    def _encoded(self, words: list[bytes]) -> Iterator[tuple | None]:
+        """Tokens of neighbouring words as one text, in parts where bytes differ; None for a word that differs."""
+        # what does not start with a space is encoded behind a letter, whose tokens are then taken away
+        lead = b"" if words[0][:1] == b" " else b" a"
+        text = b"".join([lead, *words])
         a, a_ends, a_text = self._tokens_a(text.decode())
         b, b_ends, b_text = self._tokens_b(text.decode())
-        if not a_text == b_text == text:
-            if len(words) > 1:
-                self._learn(words[:len(words) // 2])
-                self._learn(words[len(words) // 2:])
-            else:
-                self._keep(words[0], b"", (-1, -1, -1), np.zeros(0, np.int64))
-            return
-        # between neighbouring ends of either, one token of each overlaps
-        ends = np.union1d(a_ends, b_ends)
-        link_a, link_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-        links = a[link_a] << 32 | b[link_b]
-        common = np.intersect1d(a_ends, b_ends)
-        a_cut, b_cut = (np.searchsorted(e, common, "right").tolist() for e in (a_ends, b_ends))
-        a_names, b_names = [str(i) for i in a.tolist()], [str(i) for i in b.tolist()]
-        groups = [f"{','.join(a_names[i:j])}|{','.join(b_names[k:n])}"
-                  for i, j, k, n in zip([0, *a_cut], a_cut, [0, *b_cut], b_cut)]
-        stops = np.cumsum([len(w) for w in words])
-        at = [[0, *np.searchsorted(e, stops, "right").tolist()] for e in (a_ends, b_ends, common, ends)]
-        for word, i, j, k, l, m, n, o, p in zip(words, *(x for c in at for x in (c, c[1:]))):
-            self._keep(word, ";".join(groups[m:n]).encode(), (j - i, l - k, n - m), links[o:p])
-
-    def _keep(self, word: bytes, groups: bytes, counts: tuple[int, int, int], links: np.ndarray) -> None:
-        self.known[word] = len(self.texts)
-        self.texts.append(groups)
-        self.counts.append(counts)
-        self.links.append(links)
-        self.held += len(word)
-
-    def numbers(self, words: list[bytes], regular: np.ndarray, together: int = 2000) -> np.ndarray:
-        """The number under which each distinct word is kept; ``regular`` ones may be encoded side by side."""
-        if self.held > REMEMBERED_BYTES:
-            self.forget()
-        joined = []
-        for word, plain in zip(words, regular.tolist()):
-            if word not in self.known:
-                if plain:
-                    joined.append(word)
-                else:
-                    self._learn([word])
-        for i in range(0, len(joined), together):
-            self._learn(joined[i:i + together])
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if a_text == b_text == text:
+            in_a, in_b = a_ends > len(lead), b_ends > len(lead)
+            yield a[in_a], a_ends[in_a] - len(lead), b[in_b], b_ends[in_b] - len(lead), [len(w) for w in words]
+        elif len(words) == 1:
+            yield None
+        else:
+            yield from self._encoded(words[:len(words) // 2])
+            yield from self._encoded(words[len(words) // 2:])
+
+    def align(self, words: list[bytes], regular: np.ndarray, together: int = 2000) -> Words:
+        """Align distinct words; ``regular`` ones may be encoded side by side."""
+        order = np.argsort(~regular, kind="stable")
+        n = int(regular.sum())
+        texts = [order[i:min(i + together, n)] for i in range(0, n, together)] + [order[i:i + 1] for i in range(n, len(order))]
+        parts, sizes, at = [[np.zeros(0, np.int64)] for _ in range(4)], [], 0
+        for text in texts:
+            for found in self._encoded([words[i] for i in text.tolist()]):
+                if found is None:
+                    sizes.append(0)
+                    continue
+                for own, new in zip(parts, (found[0], found[1] + at, found[2], found[3] + at)):
+                    own.append(new)
+                sizes += found[4]
+                at += sum(found[4])
+        a, a_ends, b, b_ends = map(np.concatenate, parts)
+
+        # between neighbouring ends of either, one token of each overlaps; a group ends where both do
+        ends = _distinct(np.concatenate([a_ends, b_ends]))
+        common = a_ends[np.append(b_ends, -1)[np.searchsorted(b_ends, a_ends)] == a_ends]
+        links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+        a_cut, b_cut = (np.searchsorted(e, common, "right") for e in (a_ends, b_ends))
+        a_group, b_group = (np.searchsorted(common, e) for e in (a_ends, b_ends))
+        a_place, b_place = np.arange(len(a)), np.arange(len(b))
+        label = np.empty(len(a) + len(b), np.int64)
+        label[a_place + np.append(0, b_cut)[a_group]] = a + self.most * (a_place + 1 == a_cut[a_group])
+        label[b_place + a_cut[b_group]] = b + 2 * self.most * (b_place + 1 == b_cut[b_group])
+        _, offsets, text = self.labels.take(pa.array(label)).buffers()
+
+        stops = np.append(0, np.cumsum(np.array(sizes, np.int64)))
+        n_a, n_b, n_groups, n_links = (np.searchsorted(e, stops, "right") for e in (a_ends, b_ends, common, ends))
+        text_ends = np.frombuffer(offsets, np.int64, len(label) + 1)[n_a + n_b] if len(label) else np.zeros(len(stops), np.int64)
+        groups = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(order), [None, pa.py_buffer(text_ends), text])
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        return Words(place, groups, np.diff([n_a, n_b, n_groups, n_links]).T, links)
+
+
+@dataclass(frozen=True)
+class Words:
+    """Aligned words, in an order of their own."""
+
+    place: np.ndarray  # of each word as it was given
+    groups: pa.Array  # as text
+    counts: np.ndarray  # tokens of both, groups and links; a word without any differs in its bytes
+    links: np.ndarray  # of all words in order
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of neighbouring values, ``sizes`` at a time."""
+    return np.diff(np.append(0, np.cumsum(values, 0))[np.append(0, np.cumsum(sizes))])
+
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``starts[i]`` to ``starts[i] + sizes[i]`` of all ``i``, one after another."""
+    return np.arange(int(sizes.sum())) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
 def _block(aligner: Aligner, ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     """Align the rows of one block."""
     data, offsets = utf8(texts)
-    full = np.flatnonzero(np.diff(offsets))
+    full = np.diff(offsets) > 0
     # a space before every text
-    data = np.insert(data, offsets[full], 32)
-    starts = offsets[full] + np.arange(len(full))
-    first = word_cuts(data, starts) if aligner.cuts else starts
+    data = np.insert(data, offsets[:-1][full], 32)
+    starts = offsets[:-1][full] + np.arange(int(full.sum()))
+    first, regular = word_cuts(data, starts, aligner.stops)
+    if not aligner.cuts:
+        first, regular = starts, np.zeros(len(starts), bool)
     packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [
         None, pa.py_buffer(np.append(first, len(data)).astype(np.int64)), pa.py_buffer(data)])
     coded = packed.dictionary_encode()
     word, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-    # the first and last word of a text may have white space at its ends
-    edge = np.zeros(len(distinct), bool)
-    row_words = np.searchsorted(first, starts)
-    edge[word[row_words]] = edge[word[np.append(row_words[1:], len(word)) - 1]] = True
-    kept = aligner.numbers(distinct, ~edge)
-
-    links = [aligner.links[i] for i in kept.tolist()]
-    sizes = np.fromiter(map(len, links), np.int64, len(links))
-    coded_links = pa.array(np.concatenate([np.zeros(0, np.int64), *links])).dictionary_encode()
-    link, link_ends = coded_links.indices.to_numpy(), np.cumsum(sizes)
-    counts = np.array([aligner.counts[i] for i in kept.tolist()], np.int64).reshape(-1, 3)
-    groups = [aligner.texts[i] for i in kept.tolist()]
-
-    n_pairs = len(coded_links.dictionary)
-    held = np.zeros(n_pairs, np.int64)
-    sums, hashes, taken, n_words = np.zeros((len(ids), 4), np.int64), [""] * len(ids), [], np.zeros(len(ids), np.int64)
-    seen = np.zeros(n_pairs, bool)
-    for row, own in zip(full.tolist(), np.split(word, row_words[1:])):
-        if (counts[own, 0] < 0).any():
-            continue
-        sums[row] = *counts[own].sum(0), sizes[own].sum()
-        hashes[row] = hashlib.sha256(b";".join(map(groups.__getitem__, own.tolist()))).hexdigest()
-        n_words[row] = len(own)
-        taken.append(own)
-        own = np.unique(own)
-        each = sizes[own]
-        at = link[np.arange(each.sum()) + np.repeat(link_ends[own] - np.cumsum(each), each)]
-        seen[at] = True
-        own_pairs = np.unique(at)
-        held[own_pairs] += 1
-    columns = [coded_links.dictionary, held, np.concatenate([np.zeros(0, np.int32), *taken]), link_ends, link, n_words,
-               ids, *sums.T, pa.array(hashes)]
-    return pa.RecordBatch.from_arrays([
-        pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), (c if isinstance(c, pa.Array) else pa.array(c)).cast(kind))
-        for c, kind in zip(columns, _BLOCK.values(), strict=True)], names=list(_BLOCK))
+    is_regular = np.zeros(len(distinct), bool)
+    is_regular[word] = regular
+    found = aligner.align(distinct, is_regular)
+    word, n_links = found.place[word], found.counts[:, 3]
+
+    n_words = np.zeros(len(ids), np.int64)
+    n_words[full] = np.diff(np.append(np.searchsorted(first, starts), len(first)))
+    row = np.repeat(np.arange(len(ids)), n_words)
+    # a text with a word that differs has no tokens at all
+    differs = np.bincount(row, n_links[word] == 0, len(ids)) > 0
+    word, row, n_words = word[~differs[row]], row[~differs[row]], np.where(differs, 0, n_words)
+    sums = [_sums(c[word], n_words) for c in found.counts.T]
+    _, ends, groups = found.groups.take(pa.array(word)).buffers() if len(word) else (None, np.zeros(1, np.int64), b"")
+    ends, groups = np.frombuffer(ends, np.int64)[np.append(0, np.cumsum(n_words))].tolist(), memoryview(groups or b"")
+    hashes = [hashlib.sha256(groups[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
+
+    pairs = pa.array(found.links).dictionary_encode()
+    link = pairs.indices.to_numpy()
+    own = _distinct(row * len(n_links) + word)
+    own_row, own_word = np.divmod(own, max(len(n_links), 1))
+    at = link[_spread((np.cumsum(n_links) - n_links)[own_word], n_links[own_word])]
+    in_rows = _distinct(np.repeat(own_row, n_links[own_word]) * max(len(pairs.dictionary), 1) + at)
+    held = np.bincount(in_rows % max(len(pairs.dictionary), 1), minlength=len(pairs.dictionary))
+    lists = [pairs.dictionary, pa.array(held[:len(pairs.dictionary)]), ids, *map(pa.array, sums), pa.array(hashes, pa.string())]
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in lists]
+    numbers = [pa.array([pack_numbers(x)], pa.binary()) for x in (word, link, n_links, n_words)]
+    return pa.RecordBatch.from_arrays([*lists[:2], *numbers, *lists[2:]], schema=_BLOCK)
 
 
 def _aligned(a_definition: bytes, b_model: bytes, size: int):
@@ -227,23 +263,19 @@ def _aligned(a_definition: bytes, b_model: bytes, size: int):
 
 def _summed(block: pa.Table, found: pa.Table) -> pa.Table:
     """Every row's links by their pairs' counts over all texts."""
-    at = {name: block[name][0].values for name in block.column_names if name != "block"}
-    count, best = np.zeros(len(at["pairs"]), np.int64), np.zeros(len(at["pairs"]), np.int64)
-    place = found["at"].to_numpy()
-    count[place], best[place] = found["n"].to_numpy(), found["is_best"].to_numpy()
-    link, ends = at["word_links"].to_numpy(), at["word_ends"].to_numpy()
-    row_ends = np.cumsum(at["sizes"].to_numpy())
-    sums = []
-    for values in (best, count):
-        by_word = np.diff(np.append(0, np.append(0, np.cumsum(values[link]))[ends]))
-        by_row = np.append(0, np.cumsum(by_word[at["words"].to_numpy()]))[row_ends]
-        sums.append(pa.array(np.diff(by_row, prepend=0)))
-    columns = [at["ids"], at["n_a"], at["n_b"], at["n_groups"], at["n_links"], *sums, at["groups_sha256"]]
-    return pa.table(columns, names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+    word, link, links_of_word, words_of_row = (
+        unpack_numbers(block[n][0].as_py()) for n in ("words", "links", "links_of_word", "words_of_row"))
+    values = np.zeros((2, len(block["pairs"][0])), np.int64)
+    values[:, found["at"].to_numpy()] = found["is_best"].to_numpy(), found["n"].to_numpy()
+    sums = [pa.array(_sums(_sums(v[link], links_of_word)[word], words_of_row)) for v in values]
+    ids, n_a, n_b, n_groups, n_links, digest = (
+        block[n][0].values for n in ("ids", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"))
+    return pa.table([ids, n_a, n_b, n_groups, n_links, *sums, digest],
+                    names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
 
 def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text: str = "text",
-                 block_bytes: int = 1 << 22) -> tuple[DataFrame, DataFrame]:
+                 block_bytes: int = 1 << 23) -> tuple[DataFrame, DataFrame]:
     """How the tokens of each row's text line up, and the pairs of tokens that meet.
 
     ``a_path`` is a byte-level tokenizer definition, ``b_path`` a SentencePiece
@@ -264,8 +296,8 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_i
     with open(a_path, "rb") as a, open(b_path, "rb") as b:
         align = _aligned(a.read(), b.read(), block_bytes)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    (rows.mapInArrow(align, ", ".join(f"{n} array<{_DDL[t]}>" for n, t in _BLOCK.items()))
-     .withColumn("block", F.monotonically_increasing_id()).write.parquet(f"{path}/blocks"))
+    (rows.mapInArrow(align, _BLOCK_DDL).withColumn("block", F.monotonically_increasing_id())
+     .write.parquet(f"{path}/blocks"))
     blocks = spark.read.parquet(f"{path}/blocks")
 
     met = (blocks.select(F.inline(F.arrays_zip("pairs", "held"))).filter("held > 0")
