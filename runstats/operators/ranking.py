@@ -50,6 +50,16 @@ def top_runs(totals: DataFrame, by: str, order: str = "slowest", k: int = 5, key
     return top.select(F.row_number().over(Window.orderBy(*sort)).cast("int").alias("position"), key, by)
 
 
+def top_runs_per_group(totals: DataFrame, group: str, by: str, order: str = "slowest", k: int = 5, key: str = "id") -> DataFrame:
+    """The ``k`` runs with the largest or smallest ``by`` of each group, NULL being a group too, ties broken by ``key``.
+
+    Never more than ``k`` rows a group; ``position`` numbers them from 1.
+    """
+    w = Window.partitionBy(group).orderBy(_direction(by, order), F.col(key).asc())
+    ranked = totals.where(F.col(by).isNotNull()).withColumn("position", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("position") <= F.lit(k)).select(group, "position", key, by)
+
+
 def top_steps(stats: DataFrame, by: str = "mean", order: str = "slowest", k: int = 5) -> DataFrame:
     """The ``k`` steps with the largest (or smallest) statistic, listed in step order."""
     sort = [_direction(by, order), F.col("step_no").asc()]

@@ -52,8 +52,8 @@ def _segments_before(*extra) -> Window:
             .rowsBetween(Window.unboundedPreceding, -1))
 
 
-def transitions(events: DataFrame) -> DataFrame:
-    """Each event that has a predecessor in its file, with the predecessor's state and the gap."""
+def _followers(events: DataFrame) -> DataFrame:
+    """Each event that has a predecessor in its file, with the predecessor's state and instant ``_prev``."""
     ev = file_events(events)
     w = _segment_window()
     local = ev.select(ID, SOURCE, SEQ, STATE, TS, SEGMENT,
@@ -67,10 +67,58 @@ def transitions(events: DataFrame) -> DataFrame:
     t = local.join(carry, [ID, SOURCE, SEGMENT], "left").select(
         ID, SOURCE, SEQ, STATE, TS, F.coalesce("from_state", F.col("_c")[STATE]).alias("from_state"),
         F.coalesce("_prev", F.col("_c")[TS]).alias("_prev"))
-    return t.where(F.col("_prev").isNotNull()).select(
+    return t.where(F.col("_prev").isNotNull())
+
+
+def transitions(events: DataFrame) -> DataFrame:
+    """Each event that has a predecessor in its file, with the predecessor's state and the gap."""
+    return _followers(events).select(
         ID, SOURCE, SEQ, "from_state", F.col(STATE).alias("to_state"), (F.col(TS) - F.col("_prev")).alias("gap_ms"))
 
 
+def peak_concurrency(events: DataFrame, range_bits: int = 22) -> DataFrame:
+    """Per state, the most files that were in it at one instant, and the first instant when they were.
+
+    A file is in a state from an event up to, but not including, the next
+    event's instant; stays that end when or before they start do not count.
+    Every start adds one and every end takes one away, and the peak is the
+    largest running sum.  Changes at one instant are added up map-side.  The
+    running sum is taken per state and time range of ``2 ** range_bits``
+    milliseconds, so even a state that holds most stays is spread over many
+    tasks; what is in progress when a range begins comes from the totals of
+    the ranges before it.
+    """
+    stays = _followers(events).where(F.col(TS) > F.col("_prev"))
+    changes = stays.select(F.col("from_state").alias(STATE), F.inline(F.array(
+        F.struct(F.col("_prev").alias("_at"), F.lit(1).alias("_d")), F.struct(F.col(TS).alias("_at"), F.lit(-1).alias("_d")))))
+    changes = changes.groupBy(STATE, F.shiftright("_at", range_bits).alias("_range"), "_at").agg(F.sum("_d").alias("_d"))
+    inside = Window.partitionBy(STATE, "_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = changes.select(STATE, "_range", "_at", "_d", F.sum("_d").over(inside).alias("_n"))
+    # One row per range: its own highest running sum, the first instant of it, and what remains at its end.
+    highest = running.groupBy(STATE, "_range").agg(F.max(F.struct("_n", (-F.col("_at")).alias("_neg_at"))).alias("_top"),
+                                                   F.sum("_d").alias("_left"))
+    before = Window.partitionBy(STATE).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = highest.select(STATE, (F.col("_top._n") + F.coalesce(F.sum("_left").over(before), F.lit(0))).alias("_n"), "_top._neg_at")
+    return peaks.groupBy(STATE).agg(F.max(F.struct("_n", "_neg_at")).alias("_p")).select(
+        STATE, F.col("_p._n").alias("peak"), (-F.col("_p._neg_at")).alias("peak_at_ms"))
+
+
+def state_paths(events: DataFrame) -> DataFrame:
+    """The different state sequences of files, how many files and runs take each, and their mean elapsed time.
+
+    A file's path is one text, so its events meet in one row; gathering them
+    as a set drops exact copies map-side.  Counting goes over paths and runs
+    first, so a path that most files take is reduced before the shuffle.
+    """
+    ev = valid_events(events).where(F.col(ID).isNotNull() & F.col(SOURCE).isNotNull() & F.col(SEQ).isNotNull())
+    files = ev.groupBy(ID, SOURCE).agg(F.sort_array(F.collect_set(_order_key())).alias("_e"))
+    taken = files.select(ID, F.array_join(F.col("_e")[STATE], " -> ").alias("path"),
+                         (F.element_at("_e", -1)[TS] - F.element_at("_e", 1)[TS]).alias("_elapsed"))
+    runs = taken.groupBy("path", ID).agg(F.count(F.lit(1)).alias("_files"), F.sum("_elapsed").alias("_elapsed"))
+    return runs.groupBy("path").agg(F.sum("_files").alias("n_files"), F.count(F.lit(1)).alias("n_runs"),
+                                    (F.sum("_elapsed") / F.sum("_files")).alias("mean_elapsed_ms"))
+
+
 def pair_spans(events: DataFrame, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
     """Match each ``end`` event to the latest ``start`` event before it in its file.
 
@@ -116,6 +164,14 @@ def matched_span_totals(events: DataFrame, start: str = SPAN_START, end: str = S
     return pairs.groupBy(ID).agg(F.sum("span_ms").cast("bigint").alias("processing_ms"))
 
 
+def matched_span_totals_by(events: DataFrame, field: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    """The sums of :func:`matched_span_totals` per ``field`` and run, for a column that is the same in all of a file."""
+    # The field travels as part of the file's name, so it needs no join.
+    named = events.withColumn(SOURCE, F.struct(F.col(field).alias("_field"), F.col(SOURCE).alias("_file")))
+    pairs = pair_spans(named, start, end).where(F.col("start_ms").isNotNull())
+    return pairs.groupBy(F.col(SOURCE)["_field"].alias(field), ID).agg(F.sum("span_ms").cast("bigint").alias("processing_ms"))
+
+
 def accumulated_span(events: DataFrame, start: str = SPAN_START, end: str = SPAN_END,
                      unmatched=None) -> DataFrame:
     """Sum of the matched start-to-end spans of each run, over retries and files.

@@ -10,32 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from runstats.model import DEFAULT_MODEL, Step, StepModel
-from runstats.operators.events import ID, SEQ, SOURCE, STATE, TS, state_matrix, valid_events
+from runstats.functions import label_from_column
+from runstats.model import DEFAULT_MODEL, StepModel
+from runstats.operators.events import ID, SEQ, SOURCE, STATE, TS, first_events, state_matrix, valid_events
 from runstats.operators.sequence import occurrences
 
-# A model read from a table is turned into column expressions on the driver;
-# this bounds how many steps such a table may hold.
-MAX_MODEL_STEPS = 10000
-
-
-def model_from_frame(step_model: DataFrame, model: str | None = None) -> StepModel:
-    """Read the steps of one model from a ``(model, step_no, from_state, to_state)`` table.
-
-    The step list is configuration, not data: it is collected only after
-    checking that it is small.
-    """
-    df = step_model
-    if model is not None:
-        df = df.where(F.col("model") == model)
-    df = df.select("step_no", "from_state", "to_state").dropDuplicates(["step_no"])
-    rows = df.limit(MAX_MODEL_STEPS + 1).collect()
-    if len(rows) > MAX_MODEL_STEPS:
-        raise ValueError(f"a step model may hold at most {MAX_MODEL_STEPS} steps")
-    return StepModel(tuple(sorted((Step(r.step_no, r.from_state, r.to_state) for r in rows),
-                                  key=lambda s: s.step_no)))
-
-
 def step_durations_wide(events: DataFrame, model: StepModel = DEFAULT_MODEL) -> DataFrame:
     """One row per run and one duration column per step, named ``FROM____TO``."""
     states = list(model.states)
@@ -45,6 +24,13 @@ def step_durations_wide(events: DataFrame, model: StepModel = DEFAULT_MODEL) ->
                           for s in model.steps])
 
 
+def durations_by_column(wide: DataFrame) -> DataFrame:
+    """Wide durations (:func:`step_durations_wide`) as rows ``id, step, duration_ms``, labelled by their column names."""
+    columns = [c for c in wide.columns if c != ID]
+    rows = wide.unpivot([F.col(f"`{ID}`")], [F.col(f"`{c}`") for c in columns], "_column", "duration_ms")
+    return rows.select(ID, label_from_column("_column").alias("step"), "duration_ms")
+
+
 def step_durations(events: DataFrame, model: StepModel = DEFAULT_MODEL, with_states: bool = False,
                    with_start: bool = False) -> DataFrame:
     """Long table ``(id, step_no, step, duration_ms)``: one row per run and step.
@@ -68,23 +54,20 @@ def step_durations(events: DataFrame, model: StepModel = DEFAULT_MODEL, with_sta
     return m.select(ID, F.inline(F.array(*rows)))
 
 
-def model_durations(events: DataFrame, models: dict[str, StepModel]) -> DataFrame:
-    """Step durations of several models at once: ``(model, step_no, from_state, to_state, id, duration_ms)``.
+def table_durations(events: DataFrame, step_table: DataFrame) -> DataFrame:
+    """Durations of the steps of a table, for every run: the table's columns, ``id`` and ``duration_ms``.
 
-    One state matrix over the union of the models' states feeds every step,
-    so the events are aggregated once however many models there are.
+    ``step_table`` needs ``from_state`` and ``to_state``; any number of models
+    may share it.  It reaches the runs as one value within the query, so no job
+    runs while the query is built.  The events are aggregated once: to the first
+    entry time of each state, then to one map of them per run.
     """
-    states: dict[str, None] = {}
-    for m in models.values():
-        for s in m.states:
-            states.setdefault(s)
-    pos = {s: f"_s{i}" for i, s in enumerate(states)}
-    mat = state_matrix(events, list(states), [pos[s] for s in states])
-    rows = [F.struct(F.lit(name).alias("model"), F.lit(s.step_no).alias("step_no"),
-                     F.lit(s.from_state).alias("from_state"), F.lit(s.to_state).alias("to_state"),
-                     (F.col(pos[s.to_state]) - F.col(pos[s.from_state])).alias("duration_ms"))
-            for name, m in models.items() for s in m.steps]
-    return mat.select(ID, F.inline(F.array(*rows)))
+    times = first_events(events).groupBy(ID).agg(
+        F.map_from_entries(F.collect_list(F.struct(STATE, TS))).alias("_times"))
+    listed = step_table.agg(F.collect_list(F.struct(*step_table.columns)).alias("_steps")).scalar()
+    rows = times.select(ID, "_times", F.inline(listed))
+    return rows.select(*step_table.columns, ID, (
+        F.try_element_at("_times", F.col("to_state")) - F.try_element_at("_times", F.col("from_state"))).alias("duration_ms"))
 
 
 def negative_durations(durations: DataFrame) -> DataFrame:

@@ -42,18 +42,19 @@ def quarantine_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.quarantine(_parsed(spark, tables_dir))
 
 
-def land_run_files(files: DataFrame, out_dir: str) -> dict[str, str]:
-    """Land run files once: write the event table, the per-file audit and the quarantine.
+def land_run_files(files: DataFrame, out_dir: str, fields: tuple[str, ...] = ()) -> dict[str, str]:
+    """Land run files once: write the event table, the per-file log and the quarantine.
 
     The parsed files are written first, so the three outputs come from one
-    parse and the parse is not repeated per output.
+    parse and the parse is not repeated per output.  ``fields`` names text
+    fields of the documents that the event table carries, such as ``tenant``.
     """
     spark = files.sparkSession
     paths = {k: f"{out_dir}/{k}" for k in ("parsed", "events", "audit", "quarantine")}
-    landed.parse_latest(files).write.mode("overwrite").parquet(paths["parsed"])
+    landed.parse_latest(files, fields=fields).write.mode("overwrite").parquet(paths["parsed"])
     parsed = spark.read.parquet(paths["parsed"])
-    landed.accepted_events(parsed).write.mode("overwrite").parquet(paths["events"])
-    landed.ingest_audit(parsed).write.mode("overwrite").parquet(paths["audit"])
+    landed.accepted_events(parsed, fields).write.mode("overwrite").parquet(paths["events"])
+    landed.run_log(parsed).write.mode("overwrite").parquet(paths["audit"])
     landed.quarantine(parsed).write.mode("overwrite").parquet(paths["quarantine"])
     return paths
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runstats.plans.reports import run_reports
+from runstats.operators import ranking, sequence
+from runstats.plans.landing import land_run_files
+from runstats.plans.reports import run_reports, write_report
 from runstats.plans.tables import load
 from runstats.session import scratch_path
 
@@ -63,3 +65,12 @@ def fastest_elapsed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def discovered_step_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duration statistics of the steps found in the events themselves."""
     return _report(spark, tables_dir, "discovered")
+
+
+def slowest_runs_per_tenant(spark: SparkSession, tables_dir: str, order: str = "slowest", k: int = 5) -> DataFrame:
+    """The runs of each tenant with the longest processing time; documents without a tenant are one more."""
+    out = scratch_path(spark, "report-tenants")
+    paths = land_run_files(load(spark, tables_dir, "run_files"), out, ("tenant",))
+    totals = sequence.matched_span_totals_by(spark.read.parquet(paths["events"]), "tenant")
+    return spark.read.parquet(write_report(
+        ranking.top_runs_per_group(totals, "tenant", "processing_ms", order, k), f"{out}/tenants"))

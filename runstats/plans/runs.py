@@ -27,6 +27,12 @@ def _durations(spark, tables_dir) -> DataFrame:
     return steps.step_durations(_events(spark, tables_dir), DEFAULT_MODEL)
 
 
+def _step_table(spark, tables_dir) -> DataFrame:
+    """Every step of every model once."""
+    table = load(spark, tables_dir, "step_model").select("model", F.col("step_no").cast("int"), "from_state", "to_state")
+    return table.dropDuplicates(["model", "step_no"])
+
+
 def filter_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the span's start and end states, unchanged."""
     return ev.filter_states(_events(spark, tables_dir), (SPAN_START, SPAN_END))
@@ -64,9 +70,9 @@ def negative_step_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Step durations under the ``coarse`` model of the step_model table."""
-    model = steps.model_from_frame(load(spark, tables_dir, "step_model"), "coarse")
-    d = steps.step_durations(_events(spark, tables_dir), model, with_states=True)
-    return d.select("id", F.col("step_no").cast("int"), "from_state", "to_state", "duration_ms")
+    coarse = _step_table(spark, tables_dir).where(F.col("model") == "coarse")
+    d = steps.table_durations(_events(spark, tables_dir), coarse)
+    return d.select("id", "step_no", "from_state", "to_state", "duration_ms")
 
 
 def step_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,15 +102,9 @@ def approx_step_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_step_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full statistics of every step of every model in the step_model table."""
-    models = load(spark, tables_dir, "step_model").select("model", "step_no", "from_state", "to_state")
-    names = [r.model for r in models.select("model").distinct().limit(steps.MAX_MODEL_STEPS + 1).collect()]
-    if len(names) > steps.MAX_MODEL_STEPS:
-        raise ValueError("too many step models")
-    chosen = {n: steps.model_from_frame(models, n) for n in sorted(x for x in names if x is not None)}
-    dur = steps.model_durations(_events(spark, tables_dir), chosen)
-    rep = stats.grouped_report(dur, ["model", "step_no"])
-    listed = models.dropDuplicates(["model", "step_no"])
-    out = listed.join(rep, ["model", "step_no"], "left")
+    models = _step_table(spark, tables_dir)
+    rep = stats.grouped_report(steps.table_durations(_events(spark, tables_dir), models), ["model", "step_no"])
+    out = models.join(rep, ["model", "step_no"], "left")
     return out.select("model", F.col("step_no").cast("int"), "from_state", "to_state",
                       F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.col("min").cast("bigint"),
                       F.col("max").cast("bigint"), F.col("mean").cast("double"),
@@ -255,3 +255,18 @@ def report_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Write the step statistics report as a Parquet table and read it back, whole."""
     path = write_report(step_report(spark, tables_dir), out_dir or scratch_path(spark, "step-report"))
     return spark.read.parquet(path)
+
+
+def discovered_state_matrix(spark: SparkSession, tables_dir: str, pick: str = "earliest") -> DataFrame:
+    """One row per run and one column per state found in the data: the ``earliest`` or the ``first`` recorded time."""
+    return ev.state_matrix(_events(spark, tables_dir), None, pick=pick)
+
+
+def peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most documents that were in each state at once, and when, to plan capacity."""
+    return sequence.peak_concurrency(_events(spark, tables_dir))
+
+
+def state_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The different paths of documents through the states, how often and how fast each is taken."""
+    return sequence.state_paths(_events(spark, tables_dir))

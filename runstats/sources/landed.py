@@ -15,11 +15,11 @@ those columns.  The pipeline is
 3. :func:`accepted_events` flattens accepted files into the event table,
    :func:`ingest_audit` and :func:`quarantine` report the rest.
 
-Validation runs on Spark's ``VARIANT`` type: ``try_parse_json`` parses each
-file once, and ``schema_of_variant`` gives the JSON type of every field, so
-a number where text is expected, a timestamp written as text or an array
-that is not an array of objects are told apart from absent or null fields.
-A rejected file is rejected as a whole: it contributes no events.
+Only the fields in use are parsed, each as a ``VARIANT``: ``schema_of_variant``
+gives its JSON type, so a number where text is expected or a timestamp written
+as text are told apart from absent or null fields.  JSON is read strictly:
+single-quoted texts and ``NaN`` are errors.  A rejected file is rejected as a
+whole: it contributes no events.
 """
 
 from __future__ import annotations
@@ -36,13 +36,16 @@ EVENT_STRUCT = "struct<id:string,state:string,utcTimeStamp:bigint>"
 RUN_DOCUMENT_SCHEMA = f"id string, stats array<{EVENT_STRUCT}>"
 
 _NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_landed_files(spark, folder: str, glob: str = "*.json", recursive: bool = True) -> DataFrame:
-    """Read every matching file under ``folder`` whole, one row per file.
+    """Read every matching file under ``folder`` whole, one row per file, zero-byte files included.
 
     Spark's file listing already skips names that start with ``_`` or ``.``;
-    ``glob`` is matched, case-sensitively, against the file name only.
+    ``glob`` is matched, case-sensitively, against the file name only.  A
+    folder that does not exist is an error.  Empty files have no
+    ``modified_at``.
     """
     reader = spark.read.format("text").option("wholetext", True)
     if glob:
@@ -50,9 +53,21 @@ def read_landed_files(spark, folder: str, glob: str = "*.json", recursive: bool
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
     df = reader.load(folder)
-    return df.select(F.col("_metadata.file_path").alias("path"),
-                     F.col("_metadata.file_modification_time").alias("modified_at"),
-                     F.col("value").alias("content"))
+    found = df.select(_plain_path("_metadata.file_path").alias("path"),
+                      F.col("_metadata.file_modification_time").alias("modified_at"),
+                      F.col("value").alias("content"))
+    # Readers leave out files without bytes, but their listing, which the driver holds anyway, has them.
+    names = spark.createDataFrame([(uri,) for uri in df.inputFiles()], "value string")
+    listed = names.select(_plain_path("value").alias("path"))
+    sized = df.select(_plain_path("_metadata.file_path").alias("path"))
+    empty = listed.join(sized, "path", "left_anti")
+    return found.unionByName(empty.select("path", F.lit(None).cast("timestamp").alias("modified_at"),
+                                          F.lit("").alias("content")))
+
+
+def _plain_path(uri: str) -> Column:
+    """A file's path without the escapes of its URI, and with one slash where the URI names no host."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, "^([^:/]+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
 
 
 def file_name(path) -> Column:
@@ -88,14 +103,21 @@ def _is_number(t: Column) -> Column:
     return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
-def _id_text(v: Column) -> Column:
-    """An id as text; numbers in decimal, also those written with an exponent."""
-    decimal = F.try_variant_get(v, "$", "decimal(38,10)").cast("string")
-    return F.when(_type_of(v).isin("DOUBLE", "FLOAT"), F.regexp_replace(decimal, r"\.?0+$", "")).otherwise(
-        F.try_variant_get(v, "$", "string"))
+def decimal_text(number: Column) -> Column:
+    """A number's text without exponent and empty fraction: ``1.5E3`` becomes ``1500``, ``1E-3`` becomes ``0.001``."""
+    part = lambda i: F.regexp_extract(number, r"^(-?)(\d+)\.?(\d*)[eE]([-+]?\d+)$", i)
+    digits = F.concat(part(2), part(3))
+    point = F.length(part(2)) + part(4).try_cast("int")
+    whole = F.when(point <= 0, "0").otherwise(F.rpad(F.substring(digits, F.lit(1), point), point, F.lit("0")))
+    rest = F.when(point <= 0, F.concat(F.repeat(F.lit("0"), -point), digits)).otherwise(
+        F.substring(digits, point + 1, F.length(digits)))
+    rest = F.regexp_replace(rest, "0+$", "")
+    whole = F.regexp_replace(whole, r"^0+(?=\d)", "")
+    text = F.concat(part(1), whole, F.when(rest == "", "").otherwise(F.concat(F.lit("."), rest)))
+    return F.when(number.rlike("[eE]"), text).otherwise(F.regexp_replace(number, r"\.0+$", ""))
 
 
-def parse_run_files(files: DataFrame) -> DataFrame:
+def parse_run_files(files: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
     """Parse and classify run files.
 
     Input: ``path, modified_at, content`` (one row per file).  Output adds
@@ -105,15 +127,21 @@ def parse_run_files(files: DataFrame) -> DataFrame:
     utcTimeStamp>>`` with each event's own id (NULL when absent), or NULL when
     the file is corrupt.
 
-    Only the fields in use are read, so neither long texts nor repeated keys
-    elsewhere in a file matter.  "Exactly one JSON object" is checked by
-    parsing ``[content, {"_hash": h}]`` where ``h`` is a hash of the content:
-    trailing text after the first value, such as a second concatenated
-    document, makes that array invalid or moves ``h`` out of second place.
+    Only the fields in use are read, in the document and in its events, so
+    neither long texts nor repeated keys elsewhere matter.  "Exactly one JSON
+    object" is checked by parsing ``[content, {"_hash": h}]`` where ``h`` is a
+    hash of the content: trailing text after the first value, such as a second
+    concatenated document, makes that array invalid or moves ``h`` out of
+    second place.
+
+    ``fields`` names further text fields of the document to carry along, one
+    column each; a value that is no text is NULL and rejects nothing.
     """
     h = F.xxhash64("content")
+    event = "struct<id variant, state variant, utcTimeStamp variant>"
     wrapped = F.from_json(F.concat(F.lit("["), F.col("content"), F.lit(',{"_hash":'), h.cast("string"), F.lit("}]")),
-                          "array<struct<id variant, stats variant, _hash bigint>>")
+                          f"array<struct<id variant, stats array<{event}>, _hash bigint"
+                          f"{''.join(f', `{f}` variant' for f in fields)}>>", _STRICT)
     single = ((F.size("_w") == 2) & F.get("_w", F.lit(0)).isNotNull()
               & (F.get("_w", F.lit(1))["_hash"] == h))
     keep = list(files.columns)
@@ -121,56 +149,63 @@ def parse_run_files(files: DataFrame) -> DataFrame:
     # evaluated once per row even where later rules use it several times.
     df = files.select(*keep, wrapped.alias("_w"))
     df = df.select(*keep, F.when(single, F.get("_w", F.lit(0))).alias("_doc"))
-    df = df.select(*keep, "_doc", F.col("_doc.id").alias("_idv"), F.col("_doc.stats").alias("_sv"))
-    df = df.select(*keep, "_doc", "_idv", "_sv",
-                   _type_of(F.col("_idv")).alias("_id_t"), _type_of(F.col("_sv")).alias("_s_t"))
-    elems = F.when(F.col("_s_t").startswith("ARRAY"), F.try_variant_get("_sv", "$", "array<variant>"))
-    raw = F.transform(elems, lambda e: F.struct(
-        _type_of(e).startswith("OBJECT").alias("obj"), F.variant_get(e, "$.id", "variant").alias("id"),
-        F.variant_get(e, "$.state", "variant").alias("state"),
-        F.variant_get(e, "$.utcTimeStamp", "variant").alias("ts")))
-    df = df.select(*keep, "_doc", "_idv", "_id_t", "_s_t", raw.alias("_r"))
-    typed = F.transform("_r", lambda e: F.struct(
-        e["obj"].alias("obj"), _type_of(e["id"]).alias("id_t"), _type_of(e["state"]).alias("state_t"),
-        _type_of(e["ts"]).alias("ts_t"), _id_text(e["id"]).alias("id"),
+    carried = [F.when(_type_of(F.col("_doc")[f]) == "STRING", F.try_variant_get(F.col("_doc")[f], "$", "string")).alias(f)
+               for f in fields]
+    df = df.select(*keep, *carried, "_doc")
+    keep += fields
+    typed = F.transform("_doc.stats", lambda e: F.struct(
+        e.isNotNull().alias("obj"), _type_of(e["id"]).alias("id_t"), _type_of(e["state"]).alias("state_t"),
+        _type_of(e["utcTimeStamp"]).alias("ts_t"), F.try_variant_get(e["id"], "$", "string").alias("id"),
         F.try_variant_get(e["state"], "$", "string").alias("state"),
-        F.try_variant_get(e["ts"], "$", "bigint").alias("utcTimeStamp")))
-    df = df.select(*keep, "_doc", "_idv", "_id_t", "_s_t", typed.alias("_e"))
+        F.try_variant_get(e["utcTimeStamp"], "$", "bigint").alias("utcTimeStamp")))
+    df = df.select(*keep, "_doc", _type_of(F.col("_doc.id")).alias("_id_t"), typed.alias("_e"))
 
     def id_ok(t: Column) -> Column:
         return t.isNull() | (t == "VOID") | (t == "STRING") | _is_number(t)
 
+    def other_number(t: Column) -> Column:
+        return _is_number(t) & (t != "BIGINT")
+
+    # Numbers that are no long are read once more, as text; such ids are rare.
+    odd_ids = other_number(F.col("_id_t")) | F.exists("_e", lambda e: other_number(e["id_t"]))
+    texts = F.when(odd_ids, F.from_json("content", "id string, stats array<struct<id string>>", _STRICT))
+    # Where the parser gave no events, the field is absent, null or no array of objects.
+    no_array = F.when(F.col("_doc").isNotNull() & F.col("_e").isNull(),
+                      F.from_json("content", "stats string", _STRICT)["stats"].isNotNull())
+    df = df.select(*keep, "_doc", "_id_t", "_e", texts.alias("_texts"), F.coalesce(no_array, F.lit(False)).alias("_no_array"))
     bad_field = F.exists("_e", lambda e: ~e["obj"]
                          | ~(e["state_t"].isNull() | e["state_t"].isin("VOID", "STRING"))
                          | ~(e["ts_t"].isNull() | e["ts_t"].isin("VOID", "BIGINT"))
                          | ~id_ok(e["id_t"]))
-    corrupt = (F.col("_doc").isNull() | ~id_ok(F.col("_id_t"))
-               | ~(F.col("_s_t").isNull() | (F.col("_s_t") == "VOID") | F.col("_s_t").startswith("ARRAY"))
-               | F.coalesce(bad_field, F.lit(False)))
-    df = df.select(*keep, "_e", "_s_t", corrupt.alias("_corrupt"),
-                   _id_text(F.col("_idv")).alias("_doc_id"))
-    missing_stats = F.col("_s_t").isNull() | (F.col("_s_t") == "VOID")
-    bad_event = F.exists("_e", lambda e: e["state"].isNull() | e["utcTimeStamp"].isNull())
-    missing_id = F.col("_doc_id").isNull() & F.exists("_e", lambda e: e["id"].isNull())
-    status = (F.when(F.col("_corrupt"), "corrupt").when(missing_stats, "missing_stats")
+    corrupt = F.col("_doc").isNull() | ~id_ok(F.col("_id_t")) | F.col("_no_array") | F.coalesce(bad_field, F.lit(False))
+    doc_id = F.when(other_number(F.col("_id_t")), decimal_text(F.col("_texts.id"))).otherwise(
+        F.try_variant_get("_doc.id", "$", "string"))
+    stats = F.transform("_e", lambda e, i: F.struct(
+        F.when(other_number(e["id_t"]), decimal_text(F.get("_texts.stats", i)["id"])).otherwise(e["id"]).alias(ID),
+        e["state"].alias(STATE), e["utcTimeStamp"].alias(TS)))
+    df = df.select(*keep, corrupt.alias("_corrupt"), doc_id.alias("_doc_id"), stats.alias("_stats"))
+    bad_event = F.exists("_stats", lambda e: e[STATE].isNull() | e[TS].isNull())
+    missing_id = F.col("_doc_id").isNull() & F.exists("_stats", lambda e: e[ID].isNull())
+    status = (F.when(F.col("_corrupt"), "corrupt").when(F.col("_stats").isNull(), "missing_stats")
               .when(bad_event, "bad_event").when(missing_id, "missing_id").otherwise("ok"))
-    stats = F.transform("_e", lambda e: F.struct(e["id"].alias(ID), e["state"].alias(STATE),
-                                                 e["utcTimeStamp"].alias(TS)))
     return df.select(*keep, status.alias("status"), F.when(~F.col("_corrupt"), F.col("_doc_id")).alias("doc_id"),
-                     F.when(~F.col("_corrupt"), stats).alias("stats"))
+                     F.when(~F.col("_corrupt"), F.col("_stats")).alias("stats"))
 
 
-def parse_latest(files: DataFrame, suffix: str | None = ".json") -> DataFrame:
+def parse_latest(files: DataFrame, suffix: str | None = ".json", fields: tuple[str, ...] = ()) -> DataFrame:
     """``parse_run_files`` of each path's newest version.
 
     Files are parsed where they are read; only the parsed rows, and the text
     of rejected files, are shuffled to find the newest version.
     """
     named = files if suffix is None else files.where(is_run_file_name("path", suffix))
-    parsed = parse_run_files(named.select("path", "modified_at", "content"))
-    row = F.struct("status", "doc_id", "stats", F.when(F.col("status") != "ok", F.col("content")).alias("content"))
-    newest = parsed.groupBy("path").agg(F.max("modified_at").alias("modified_at"), F.max_by(row, "modified_at").alias("_p"))
-    return newest.select("path", "modified_at", "_p.content", "_p.status", "_p.doc_id", "_p.stats")
+    parsed = parse_run_files(named.select("path", "modified_at", "content"), fields)
+    row = F.struct("modified_at", "status", "doc_id", "stats", F.octet_length("content").cast("bigint").alias("n_bytes"), *fields,
+                   F.when(F.col("status") != "ok", F.col("content")).alias("content"))
+    # an empty file of a folder has no time, and no other version
+    newest = parsed.groupBy("path").agg(F.max_by(row, F.coalesce("modified_at", F.timestamp_seconds(F.lit(0)))).alias("_p"))
+    return newest.select("path", "_p.modified_at", "_p.content", "_p.n_bytes", "_p.status", "_p.doc_id", "_p.stats",
+                         *[F.col("_p")[f].alias(f) for f in fields])
 
 
 def scan_run_files(files: DataFrame) -> DataFrame:
@@ -180,19 +215,24 @@ def scan_run_files(files: DataFrame) -> DataFrame:
                          F.col("doc_id").alias(ID), "stats")
 
 
-def accepted_events(parsed: DataFrame) -> DataFrame:
-    """Events of accepted files: ``id`` is the event's own id, else the document's."""
+def accepted_events(parsed: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
+    """Events of accepted files, with the carried ``fields``: ``id`` is the event's own id, else the document's."""
     ok = parsed.where(F.col("status") == "ok")
-    ex = ok.select(F.col("path").alias(SOURCE), "doc_id", F.posexplode("stats").alias("_pos", "_ev"))
+    ex = ok.select(F.col("path").alias(SOURCE), "doc_id", *fields, F.posexplode("stats").alias("_pos", "_ev"))
     return ex.select(F.coalesce(F.col("_ev")[ID], F.col("doc_id")).alias(ID), SOURCE,
                      F.col("_pos").cast("bigint").alias(SEQ), F.col("_ev")[STATE].alias(STATE),
-                     F.col("_ev")[TS].alias(TS))
+                     F.col("_ev")[TS].alias(TS), *fields)
+
+
+def run_log(parsed: DataFrame) -> DataFrame:
+    """What became of every file: its size, its status and, when accepted, how many events it gave."""
+    return parsed.select(F.col("path").alias(SOURCE), "n_bytes", "status",
+                         F.when(F.col("status") == "ok", F.size("stats")).cast("bigint").alias("n_events"))
 
 
 def ingest_audit(parsed: DataFrame) -> DataFrame:
     """Per file: its status and, when accepted, how many events it gave."""
-    return parsed.select(F.col("path").alias(SOURCE), "status",
-                         F.when(F.col("status") == "ok", F.size("stats")).cast("bigint").alias("n_events"))
+    return run_log(parsed).drop("n_bytes")
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

@@ -44,18 +44,14 @@ def write_folder(root):
 
 def test_folder_read_takes_only_visible_json_names(spark, scratch):
     files = landed.read_landed_files(spark, write_folder(scratch))
-    names = {p.rsplit("/", 1)[1] for p in (r.path for r in files.collect())}
-    assert not names & set(SKIPPED)
-    assert names - {"empty.json"} == set(CASES) - {"empty.json"}
+    assert sorted(r.path.rsplit("/", 1)[1] for r in files.collect()) == sorted(CASES)
 
 
 def test_file_statuses(spark, scratch):
     files = landed.read_landed_files(spark, write_folder(scratch))
     audit = {r.source.rsplit("/", 1)[1]: (r.status, r.n_events)
              for r in landed.ingest_audit(landed.parse_latest(files)).collect()}
-    for name, (_, status) in CASES.items():
-        if name in audit:
-            assert audit[name][0] == status, name
+    assert {name: status for name, (status, _) in audit.items()} == {name: status for name, (_, status) in CASES.items()}
     assert audit["ok.json"] == ("ok", 2)
     assert audit["empty_stats.json"] == ("ok", 0)
     assert audit["truncated.json"] == ("corrupt", None)
@@ -127,3 +123,55 @@ def test_unused_fields_do_not_matter(spark):
     assert {k for k, r in found.items() if r.status == "ok"} == {"long", "twice"}
     assert {r.status for k, r in found.items() if k not in ("long", "twice")} == {"corrupt"}
     assert found["twice"].stats[0].id == "1" + "0" * 22
+
+
+def statuses(spark, contents):
+    """Parsed rows by name, for contents made up for a test."""
+    from datetime import datetime
+
+    files = spark.createDataFrame([(f"{k}.json", datetime(2026, 1, 1), v) for k, v in contents.items()],
+                                  "path string, modified_at timestamp, content string")
+    return {r.path[:-5]: r for r in landed.parse_latest(files).drop("content").collect()}
+
+
+def test_only_strict_json_is_accepted(spark):
+    run = '{"id": "r", "stats": [%s]%s}'
+    event = '{"state": "NEW", "utcTimeStamp": 5%s}'
+    bad = {"quotes": "{'id': 'r', 'stats': []}", "nan": run % ("", ', "x": NaN'), "infinite": run % ("", ', "x": -Infinity'),
+           "event_nan": run % (event % ', "x": NaN', ""), "zeros": run % ("", ', "x": 007'), "trailing": run % ("", "") + " x",
+           "element": run % (event % "" + ", 7", ""), "null_element": run % ("null", ""), "nested": run % ("[1]", ""),
+           "object": '{"id": "r", "stats": {"state": "NEW"}}', "flag_id": '{"id": true, "stats": []}',
+           "state": run % ('{"state": 1, "utcTimeStamp": 5}', ""), "half": run % ('{"state": "NEW", "utcTimeStamp": 5.5}', "")}
+    # nothing else in an event matters, however long or often it is there
+    good = {"long": run % (event % ', "note": "%s"' % ("x" * 20_500_000), ""), "twice": run % (event % ', "a": 1, "a": [2]', "")}
+    found = statuses(spark, bad | good)
+    assert {k: r.status for k, r in found.items()} == dict.fromkeys(bad, "corrupt") | dict.fromkeys(good, "ok")
+    assert found["twice"].stats == [(None, "NEW", 5)]
+
+
+def test_number_ids_become_decimal_text(spark):
+    numbers = {"7": "7", "-12": "-12", "1e30": "1" + "0" * 30, "1e-12": "0.000000000001", "12.5e-1": "1.25", "-2.5E+3": "-2500",
+               "12345678901234567890123456789012345678901": "12345678901234567890123456789012345678901", "7.5": "7.5"}
+    run = '{"id": %s, "stats": [{"id": %s, "state": "NEW", "utcTimeStamp": 5}, {"state": "NEW", "utcTimeStamp": 6}]}'
+    found = statuses(spark, {n: run % (n, n) for n in numbers})
+    assert {n: (r.status, r.doc_id, [e.id for e in r.stats]) for n, r in found.items()} == {
+        n: ("ok", text, [text, None]) for n, text in numbers.items()}
+
+
+def test_run_log_of_a_folder(spark, scratch):
+    folder = write_folder(scratch)
+    with open(f"{folder}/a b+c%20.json", "w"):
+        pass
+    paths = run_reports(spark, folder, f"{scratch}/out", "fastest", ("span",))
+    log = {r.source.rsplit("/", 1)[1]: (r.n_bytes, r.status, r.n_events) for r in spark.read.parquet(paths["audit"]).collect()}
+    assert log.pop("a b+c%20.json") == (0, "corrupt", None)
+    assert set(log) == set(CASES) and log["empty.json"] == (0, "corrupt", None)
+    assert all(n == len(CASES[name][0].encode()) for name, (n, _, _) in log.items())
+    assert log["ok.json"][1:] == ("ok", 2)
+
+
+def test_missing_folder_is_an_error(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+    with pytest.raises(AnalysisException):
+        run_reports(spark, f"{scratch}/nothing-here", f"{scratch}/out", "slowest")

@@ -1,57 +1,68 @@
-"""Employee and division operators on the small sample directory and odd rows."""
+"""Employee and division operators on a small directory with ties, gaps and odd rows."""
+
+import pytest
 
 from runstats.operators import tables as t
 
 EMP = "employee_id string, employee_name string, division_id string, manager_id string, salary int"
 DIV = "division_id string, division_name string, division_region string"
-# Made up for the tests: an id with a leading zero, long names, top managers without a manager.
-EMPLOYEES = [("070000001", "Ines_Okafor", "div_903", "800000005", 31500),
-             ("200000002", "Bea_Lund", "div_902", "400000003", 62000),
-             ("400000003", "Tomas_Vidal", "div_902", None, 91000),
-             ("600000004", "Priya_Raman", "div_901", "800000005", 38000),
-             ("800000005", "Henrik_Aalto", "div_901", None, 84500)]
-DIVISIONS = [("div_901", "Research", "North"), ("div_902", "Shipping", "South"), ("div_903", "Print", "Overseas")]
+# Made up for the tests: a chain of three, a team of its own, a tie in salary, and a division without staff.
+DIVISIONS = [("d_scan", "Scanning", "Porto"), ("d_ocr", "OCR", "Tartu"), ("d_qa", "Checks", "Tartu"), ("d_idle", "Spare", None)]
+EMPLOYEES = [("000000310", "Wim_Aalders", "d_ocr", "000000320", 40000),
+             ("000000320", "Noor_Sayed", "d_ocr", "000000330", 55000),
+             ("000000330", "Li_Chen", "d_qa", None, 55000),
+             ("000000340", "Joao_Reis", "d_scan", "000000350", 47500),
+             ("000000350", "Ada_Obi", "d_scan", None, 47500),
+             ("000000360", "Sven_Holm", "d_scan", "000000350", 30000),
+             ("000000370", "Mia_Kok", "d_qa", "000000330", None)]
 
 
 def frames(spark, emp=EMPLOYEES, div=DIVISIONS):
     return spark.createDataFrame(emp, EMP), spark.createDataFrame(div, DIV)
 
 
-def test_third_highest_salary(spark):
-    e, d = frames(spark)
-    r = t.nth_highest_salary(e, d, 3).collect()
-    assert [tuple(x) for x in r] == [("Bea_Lund", 62000, "Shipping", "South", "400000003", "Tomas_Vidal")]
-    top = t.nth_highest_salary(e, d, 1).first()
-    assert top.name == "Tomas_Vidal" and top.manager_id is None and top.manager_name is None
-    assert t.nth_highest_salary(e, d, 6).count() == 0
-
-
-def test_length_violations(spark):
-    e, d = frames(spark)
-    v = t.violations(e, t.EMPLOYEE_CONTRACT).unionByName(t.violations(d, t.DIVISION_CONTRACT))
-    got = sorted((r.table, r.column, r.value) for r in v.collect())
-    assert len(got) == 5
-    assert ("divisions", "division_region", "Overseas") in got
-    assert not [g for g in got if g[2] == "Bea_Lund"]
-    loaded = {r.employee_id: r.valid for r in t.conform(e, t.EMPLOYEE_CONTRACT).collect()}
-    assert loaded["200000002"] is True and loaded["070000001"] is False
-
-
-def test_odd_rows(spark):
-    emp = EMPLOYEES + [("200000002", "Bea_Lund", "div_902", "400000003", 63000),  # raised salary, same id
-                       ("111", None, "DIV_901", "999999999", None),  # unknown division and manager
-                       ("222222222", "Ana_Ñúñez", None, "333333333", 1),
-                       ("333333333", "Bo", "div_901", "222222222", 2)]  # a pair who manage each other
-    div = DIVISIONS + [("div_902", "Shipping ", "South")]  # division listed twice
-    e, d = frames(spark, emp, div)
-    assert t.with_division(e, d).where("division_id = 'div_902'").count() == 6
-    un = sorted((r.employee_id, r.column, r.value) for r in t.unresolved_references(e, d).collect())
-    assert un == [("111", "division_id", "DIV_901"), ("111", "manager_id", "999999999")]
+@pytest.mark.parametrize("n,expected", [
+    (1, ("Noor_Sayed", 55000, "OCR", "Tartu", "000000330", "Li_Chen")),  # a tie goes to the smaller id
+    (2, ("Li_Chen", 55000, "Checks", "Tartu", None, None)),
+    (3, ("Joao_Reis", 47500, "Scanning", "Porto", "000000350", "Ada_Obi")),
+    (6, ("Sven_Holm", 30000, "Scanning", "Porto", "000000350", "Ada_Obi")),
+    (7, None)])  # a missing salary has no rank
+def test_nth_highest_salary(spark, n, expected):
+    found = t.nth_highest_salary(*frames(spark), n).collect()
+    assert [tuple(r) for r in found] == ([expected] if expected else [])
+
+
+def test_nth_highest_salary_per_division(spark):
+    found = t.nth_highest_salary_per_division(*frames(spark), 2).collect()
+    assert {r.division_id: r.name for r in found} == {"d_ocr": "Wim_Aalders", "d_scan": "Ada_Obi"}
+
+
+def test_declared_rules(spark):
+    emp = [("000000310", "Short", "d_ocr", None, 1), ("0000000311", "Name_of_ten", None, None, 1), ("000000312", None, "division", None, 1)]
+    e, d = frames(spark, emp)
+    broken = {(r.row_key, r.column, r.rule) for r in t.violations(e, t.EMPLOYEE_CONTRACT).collect()}
+    assert broken == {("0000000311", "employee_id", "max_length"), ("0000000311", "employee_name", "max_length"),
+                      ("0000000311", "division_id", "not_null"), ("000000312", "division_id", "max_length")}
+    assert {(r.column, r.rule) for r in t.violations(d, t.DIVISION_CONTRACT).collect()} == {("division_region", "not_null")}
+    assert [r.valid for r in t.conform(e, t.EMPLOYEE_CONTRACT).orderBy("employee_id").collect()] == [False, True, False]
+
+
+def test_repeated_and_dangling_keys(spark):
+    emp = EMPLOYEES + [("000000310", "Wim_Aalders", "d_ocr", "000000320", 41000),  # loaded again with a raise
+                       ("9", "Lone", "D_OCR", "404", 5)]  # neither division nor manager exists
+    e, d = frames(spark, emp, DIVISIONS + [("d_qa", "Checks ", "Tartu")])
+    joined = t.with_division(e, d)
+    assert joined.where("division_id = 'd_qa'").count() == 4 and joined.where("division_id = 'd_ocr'").count() == 3
+    assert {(r.employee_id, r.column, r.value) for r in t.unresolved_references(e, d).collect()} == {
+        ("9", "division_id", "D_OCR"), ("9", "manager_id", "404")}
+
+
+def test_reporting_chain(spark):
+    loop = [("a1", "A", "d_qa", "a2", 1), ("a2", "B", "d_qa", "a3", 1), ("a3", "C", "d_qa", "a1", 1), ("a4", "D", "d_qa", "gone", 1)]
+    e, _ = frames(spark, EMPLOYEES + loop)
     chain = {r.employee_id: r for r in t.reporting_chain(e).collect()}
-    assert chain["070000001"].depth == 1 and chain["070000001"].top_id == "800000005"
-    assert chain["800000005"].depth == 0 and chain["800000005"].dangling is False
-    assert chain["111"].dangling is True and chain["111"].depth == 0
-    assert chain["222222222"].in_cycle and chain["333333333"].in_cycle
-    assert chain["222222222"].depth is None
-    per_div = {r.division_id: r.name for r in t.nth_highest_salary_per_division(e, d, 3).collect()}
-    assert per_div == {"div_901": "Bo", "div_902": "Bea_Lund"}
+    assert {k: (r.depth, r.top_id) for k, r in chain.items() if k.startswith("0") and r.depth} == {
+        "000000310": (2, "000000330"), "000000320": (1, "000000330"), "000000340": (1, "000000350"),
+        "000000360": (1, "000000350"), "000000370": (1, "000000330")}
+    assert all(chain[k].in_cycle and chain[k].depth is None for k in ("a1", "a2", "a3"))
+    assert chain["a4"].dangling and not chain["000000330"].dangling
