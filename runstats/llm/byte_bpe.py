@@ -94,14 +94,18 @@ def _chunks(size: int, overlap: int):
 
 
 def _zones(size: int, overlap: int):
-    """Boundaries of a chunk, as places in the text, where it overlaps the one before and the one behind."""
+    """Boundaries of a chunk, as places in the text, where it overlaps the one before and the one behind.
+
+    Texts are never cut right behind white space: how the pattern parts a run
+    of it depends on whether something follows.
+    """
     def zones(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for chunks, starts, more in columns:
             left, right = [], []
             for chunk, start, m in zip(chunks.to_pylist(), starts.to_pylist(), more.to_pylist(), strict=True):
                 at = boundaries(chunk, m)
                 left.append([start + b for b in at if b <= overlap])
-                right.append([start + b for b in at if b >= size])
+                right.append([start + b for b in at if b >= size and not chunk[b - 1].isspace()])
             kind = pa.list_(pa.int64())
             yield pa.StructArray.from_arrays([pa.array(left, kind), pa.array(right, kind)], names=["left", "right"])
 

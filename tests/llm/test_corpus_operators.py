@@ -79,6 +79,19 @@ def test_byte_bpe_matches_library(frame, corpus, tokenizers):
         assert bytes(r.bytes) == (r.text or "").encode()
 
 
+def test_chunks_never_end_behind_white_space(frame, tokenizers):
+    import itertools
+
+    path = os.path.join(tokenizers, "byte_bpe_multi_50k.tiktoken")
+    encoder = byte_bpe._encoding(byte_bpe._read(path))
+    # made up for the test: every pair of kinds of white space, before each place where a chunk may end
+    kinds = " \t\n\r\x0b\x0c\x85\xa0\u1680\u2003\u2028\u3000"
+    rows = [(i, f"ab{a}{b}" * 60) for i, (a, b) in enumerate(itertools.product(kinds, kinds))]
+    out = byte_bpe.encode(frame(rows), path, chunk_chars=40, overlap_chars=16).collect()
+    assert len(out) == len(rows)
+    assert all(np.frombuffer(r.ids, "<u4").tolist() == encoder.encode_ordinary(r.text) for r in out)
+
+
 @pytest.mark.parametrize("most_stretches", [3, 4096])
 def test_repeated_bytes_are_removed(frame, corpus, most_stretches):
     passage = prose(98, 70)
