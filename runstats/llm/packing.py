@@ -23,7 +23,7 @@ from runstats.session import cut_lineage
 _TOKENIZERS: dict[int, object] = {}
 #: Encoded words by tokenizer, forgotten when there are more than so many.
 _KNOWN: dict[int, dict[str, bytes]] = {}
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 
 _LETTER, _STOP = np.zeros(256, bool), np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -108,7 +108,7 @@ def _encode(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: int = 0, id_col: str = "doc_id",
-                 text: str = "text", with_ids: bool = True, batch_bytes: int = 1 << 24) -> DataFrame:
+                 text: str = "text", with_ids: bool = True, batch_bytes: int = 1 << 22) -> DataFrame:
     """One row per piece: ``id, piece, start, length, ids_crc32, ids`` (``ids`` null unless ``with_ids``).
 
     A row of ``docs`` gives its text's ids and ``end_id``, cut every ``size``

@@ -6,6 +6,7 @@ megabyte, so the working memory does not follow the length of a text.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +45,7 @@ def row_slices(texts: pa.Array, most: int = SLICE << 3) -> Iterator[slice]:
         high = max(low + 1, int(np.searchsorted(ends, before + most, "right")))
         yield slice(low, high)
         low = high
+        give_back_memory()
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -134,3 +136,12 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
     n = int.from_bytes(packed[:8], "little")
     planes = np.frombuffer(pa.decompress(packed[8:], 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, n)
     return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system; Python workers are reused and otherwise keep what earlier tasks needed."""
+    pa.default_memory_pool().release_unused()
+    try:
+        ctypes.CDLL(None).malloc_trim(0)
+    except AttributeError:
+        pass  # only some C libraries can
