@@ -93,7 +93,7 @@ def exact_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of equal texts that every document belongs to; the largest id stays."""
     groups = exact_dedup.duplicate_groups(_documents(spark, tables), keep="largest")
     return groups.select(F.col("id").alias("doc_id"), "keep_id", "group_size",
-                         (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256")
+                         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def quality_ledger(spark: SparkSession, tables: str) -> DataFrame:
