@@ -23,8 +23,8 @@ from runstats.session import cut_lineage
 
 WORDS = 5
 PERCENT = 75
-#: Size of the table that tells rare shingles from common ones, and the parts in which it is added up.
-CELLS, PARTS = 1 << 20, 1 << 8
+#: Counts of a shingle stop here.
+MOST = 255
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -189,7 +189,7 @@ def _links(table: pa.Table) -> pa.Table:
     joined with it. Links among the joined ones change nothing any more, and
     those to other sets are found from there.
     """
-    sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+    sets = list(shingle_sets(table["text"].combine_chunks()))
     names, block = table["name"].to_numpy(), table["block"].to_numpy()
     lists, root = Lists(sets), list(range(len(sets)))
 
@@ -213,41 +213,81 @@ def _links(table: pa.Table) -> pa.Table:
     return pa.table({"a": names[other], "b": tops[other]})
 
 
-def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many shingles of this partition fall into each of ``CELLS`` cells, by part of the table."""
-    cells = np.zeros(CELLS, np.int64)
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts that carry the wanted sets, many to a row."""
     for batch in batches:
-        for s in batch["shingles"].to_pylist():
-            cells += 0 if not s else np.bincount((np.frombuffer(s, np.uint64) >> np.uint64(20)) % np.uint64(CELLS),
-                                                 minlength=CELLS)
-    if cells.any():
-        parts = cells.reshape(PARTS, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([p.tobytes() for p in parts])],
-                                         names=["part", "cells"])
+        for rows in row_slices(batch["text"]):
+            names, texts = batch["name"][rows], batch["text"][rows]
+            right = pa.array([len(s) > 0 and set_id(s) == name
+                              for s, name in zip(shingle_sets(texts), names.to_pylist())], pa.bool_())
+            names, texts = names.filter(right), texts.filter(right)
+            ends = pa.array([0, len(names)], pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, names), pa.ListArray.from_arrays(ends, texts)],
+                                             names=["names", "texts"])
 
 
-def _add_cells(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c, np.int64) for c in table["cells"].to_pylist())
-    return pa.table({"part": table["part"][:1], "cells": pa.array([total.tobytes()])})
+def _by_bucket(sets: list[np.ndarray], buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of a chunk and their counts, the order that sorts them by bucket, and where buckets begin."""
+    keys, count = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
+    bucket = (keys >> np.uint64(7)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    return keys, count, order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
-def _rarest(cells: np.ndarray):
-    """Of each set, the shingles of which a linked set has at least one: the rarest ones.
+def _chunk_keys(buckets: int):
+    """Every shingle of a chunk once, with its count there, packed by bucket.
 
-    Any order that is the same for all sets will do, so counts of cells that
-    several shingles share are good enough.
+    Six of a shingle's eight bytes will do, as the bucket tells more of it and
+    the counts only serve to put shingles in an order.
     """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, texts in zip(batch["chunk"].to_pylist(), batch["texts"]):
+                keys, count, order, at = _by_bucket(list(shingle_sets(texts.values)), buckets)
+                six = keys[order].view(np.uint8).reshape(-1, 8)[:, 2:]
+                count = np.minimum(count[order], MOST).astype(np.uint8)
+                rows = [(i, chunk, six[x:y].tobytes(), count[x:y].tobytes())
+                        for i, (x, y) in enumerate(zip(at.tolist(), at[1:].tolist())) if y > x]
+                if rows:
+                    yield pa.RecordBatch.from_pylist([dict(zip(_KEYS.names, r)) for r in rows], _KEYS)
+    return pack
+
+
+_KEYS = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("often", pa.binary())])
+
+
+def _count_keys(table: pa.Table) -> pa.Table:
+    """How often each chunk's shingles of this bucket occur in all chunks, in the order in which they came."""
+    packed = table["keys"].to_pylist()
+    keys = np.zeros((sum(map(len, packed)) // 6, 8), np.uint8)
+    keys[:, 2:] = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, 6)
+    _, inverse = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+    total = np.bincount(inverse, np.frombuffer(b"".join(table["often"].to_pylist()), np.uint8))
+    often = np.minimum(total, MOST).astype(np.uint8)[inverse]
+    ends = np.cumsum([len(k) // 6 for k in packed]).tolist()
+    return pa.table({"bucket": table["bucket"], "chunk": table["chunk"],
+                     "often": pa.array([often[x:y].tobytes() for x, y in zip([0, *ends], ends)], pa.binary())})
+
+
+def _rarest(buckets: int):
+    """Of each set, the shingles of which a linked set has at least one, the rarest ones, unless no other set has them."""
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = []
-            for s in batch["shingles"].to_pylist():
-                s = np.frombuffer(s, np.uint64)
-                often = cells[(s >> np.uint64(20)) % np.uint64(CELLS)]
-                keys.append(s[np.argsort(often, kind="stable")[:len(s) - needed(len(s)) + 1]].view(np.int64))
-            names = np.repeat(batch["name"].to_numpy(), [len(k) for k in keys])
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()),
-                                              pa.array(np.concatenate([*keys, np.zeros(0, np.int64)]))],
-                                             names=["name", "key"])
+            for names, texts, counts in zip(batch["names"], batch["texts"], batch["counts"].to_pylist()):
+                sets = list(shingle_sets(texts.values))
+                keys, _, order, at = _by_bucket(sets, buckets)
+                often = np.zeros(len(keys), np.uint8)
+                for c in counts:
+                    often[order[at[c["bucket"]]:at[c["bucket"] + 1]]] = np.frombuffer(c["often"], np.uint8)
+                found = []
+                for s in sets:
+                    n = often[np.searchsorted(keys, s)]
+                    # ties go by hash, so that the order is the same for all sets
+                    first = np.argsort(n, kind="stable")[:len(s) - needed(len(s)) + 1]
+                    found.append(s[first[n[first] > 1]].view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(names.values.to_numpy(), [len(k) for k in found]), pa.int64()),
+                     pa.array(np.concatenate([*found, np.zeros(0, np.int64)]))], names=["name", "key"])
     return pick
 
 
@@ -276,26 +316,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     least_other = F.ceil(n * PERCENT / 100)
     alive = (recurring.groupBy("name").agg(F.sum("n_keys").alias("n_keys")).join(sets, "name")
              .filter((F.col("n_keys") >= 1 + F.floor(least_other / 12)) & F.isnotnull("id")).select("name", "id"))
-    asked = cut_lineage(rows.join(alive, "id").repartition(partitions, "name")
-                        .mapInArrow(_sets, "name long, id long, shingles binary"))
-
-    counts = (asked.mapInArrow(_count_cells, "part int, cells binary")
-              .groupBy("part").applyInArrow(_add_cells, "part int, cells binary").orderBy("part").collect())
-    cells = np.frombuffer(b"".join(c.cells for c in counts), np.int64) if counts else np.zeros(CELLS, np.int64)
-    rare = asked.mapInArrow(_rarest(cells), "name long, key long")
+    chunks = cut_lineage(rows.join(alive, "id").select("name", "text")
+                         .mapInArrow(_chunks, "names array<long>, texts array<string>")
+                         .withColumn("chunk", F.monotonically_increasing_id()))
+
+    counts = (chunks.select("chunk", "texts")
+              .mapInArrow(_chunk_keys(partitions), "bucket int, chunk long, keys binary, often binary")
+              .groupBy("bucket").applyInArrow(_count_keys, "bucket int, chunk long, often binary")
+              .groupBy("chunk").agg(F.collect_list(F.struct("bucket", "often")).alias("counts")))
+    rare = cut_lineage(chunks.join(counts, "chunk").select("names", "texts", "counts")
+                       .mapInArrow(_rarest(partitions), "name long, key long"))
     hubs = rare.groupBy("key").agg(F.min("name").alias("hub"), F.max("name").alias("last")).filter("hub <> last")
     blocks = connected_components(rare.join(hubs, "key").select("name", "hub"), "name", "hub")
 
     members = blocks.select(F.col("node").alias("name"), F.col("component").alias("block"))
     sizes = members.groupBy("block").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("parts"))
-    asked = (asked.join(members.join(sizes, "block"), "name")
+    texts = chunks.select(F.inline(F.arrays_zip(F.col("names").alias("name"), F.col("texts").alias("text"))))
+    asked = (texts.join(members.join(sizes, "block"), "name")
              .withColumn("part", F.pmod(F.xxhash64("name"), "parts").cast("int")))
     pair = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                        lambda p: F.struct(F.least(p, "part").alias("x"), F.greatest(p, "part").alias("y")))
-    tasks = asked.select("name", "block", "shingles", "parts", F.explode(pair).alias("pair"))
+    tasks = asked.select("name", "block", "text", "parts", F.explode(pair).alias("pair"))
     key = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("block"), F.lit(4 * partitions))).otherwise(
         F.xxhash64("block", "pair"))
-    links = (tasks.select(key.alias("task"), "name", "block", "shingles")
+    links = (tasks.select(key.alias("task"), "name", "block", "text")
              .groupBy("task").applyInArrow(_links, "a long, b long"))
     joined = connected_components(links).withColumnRenamed("node", "name")
 
@@ -305,14 +349,3 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     return (found.join(of_set, "name", "left")
             .select("id", "text_hash", F.col("n").alias("n_shingles"),
                     F.when(F.isnotnull("id"), F.coalesce("component", "id")).alias("component_id")))
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of the texts that carry the wanted set."""
-    for batch in batches:
-        shingles = list(shingle_sets(batch["text"]))
-        right = pa.array([len(s) > 0 and set_id(s) == name
-                          for s, name in zip(shingles, batch["name"].to_pylist())], pa.bool_())
-        yield pa.RecordBatch.from_arrays(
-            [batch["name"], batch["id"], pa.array([s.tobytes() for s in shingles], pa.binary())],
-            names=["name", "id", "shingles"]).filter(right)
