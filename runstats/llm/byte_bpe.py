@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from runstats.llm.columns import unused
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: How far the pattern looks behind the end of a match: the longest contraction.
 LOOK_AHEAD = 3
@@ -161,6 +163,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
     long_texts = docs.filter(is_long).select(key.alias("key"), F.col(text).alias("text")).dropDuplicates(["key"])
     done = encode_long_texts(long_texts, ranks, chunk_chars, overlap_chars)
     long = docs.filter(is_long).alias("d")
-    found = done.select(F.col("key").alias("_text_key"), F.col("ids").alias("_text_ids"))
-    long = long.join(found, key == F.col("_text_key")).select("d.*", F.col("_text_ids").alias(ids))
+    found_key, found_ids = unused(docs, "text_key", "text_ids")
+    found = done.select(F.col("key").alias(found_key), F.col("ids").alias(found_ids))
+    long = long.join(found, key == F.col(found_key)).select("d.*", F.col(found_ids).alias(ids))
     return short.unionByName(long)

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from runstats.llm.columns import unused
 from runstats.llm.textbytes import SLICE, mixed, row_slices, running_sums, utf8
 from runstats.session import cut_lineage
 
@@ -301,8 +302,8 @@ def _cut(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
-                    most_stretches: int = 1 << 12) -> DataFrame:
-    """``docs`` with ``removed_spans`` and ``kept_bytes``: every text without the bytes of repeated strings.
+                    most_stretches: int = 1 << 12, removed: str = "removed_spans", kept: str = "kept_bytes") -> DataFrame:
+    """``docs`` with ``removed_spans`` and ``kept_bytes``, or columns of other names: every text without the bytes of repeated strings.
 
     A byte goes if any ``SIZE``-byte string over it also starts elsewhere, in
     the same text or another; strings are judged on the texts as they came.
@@ -311,14 +312,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     other. Existing columns of these names are replaced. An anchor with more
     than ``most_stretches`` different stretches is spread over many tasks.
     """
-    docs = docs.drop("removed_spans", "kept_bytes")
+    docs = docs.drop(removed, kept)
     name = F.xxhash64(F.col(id_col), F.col(text))
     spans = repeated_spans(docs.select(name.alias("name"), F.col(text).alias("text")), most_stretches)
-    spans = spans.select(F.col("name").alias("_span_name"), F.col("spans").alias("_spans"))
+    span_name, found, cut_text = unused(docs, "span_name", "spans", "cut")
+    spans = spans.select(F.col("name").alias(span_name), F.col("spans").alias(found))
     cut = F.arrow_udf(_cut, "spans array<struct<start long, stop long>>, kept binary")
-    joined = docs.alias("d").join(spans, name == F.col("_span_name"), "left")
-    return (joined.select("d.*", cut(F.col(f"d.{text}"), F.col("_spans")).alias("_cut"))
-            .select("d.*", F.col("_cut.spans").alias("removed_spans"), F.col("_cut.kept").alias("kept_bytes")))
+    joined = docs.alias("d").join(spans, name == F.col(span_name), "left")
+    return (joined.select("d.*", cut(F.col(f"d.{text}"), F.col(found)).alias(cut_text))
+            .select("d.*", F.col(f"{cut_text}.spans").alias(removed), F.col(f"{cut_text}.kept").alias(kept)))
 
 
 def whole_characters(kept: Column | str) -> Column:
