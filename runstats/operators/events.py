@@ -95,10 +95,13 @@ def state_matrix(events: DataFrame, states=PIPELINE_STATES, names=None, pick: st
     names avoid clashes when state text is not a valid column name).
 
     With ``states=None`` every state found in the events gets a column named
-    by its text, in sorted order; finding them takes a job of its own.
+    by its text, in sorted order; finding them takes a job of its own. Tables
+    cannot hold names that differ in case alone, so of such states each after
+    the first gets a number behind its text (:func:`distinct_names`).
     """
     if states is None:
-        return first_events(events, pick).groupBy(ID).pivot(STATE).agg(F.min(TS))
+        found = first_events(events, pick).groupBy(ID).pivot(STATE).agg(F.min(TS))
+        return found.toDF(*distinct_names(found.columns))
     states = list(states)
     names = list(names) if names is not None else states
     ev = valid_events(events)
@@ -106,6 +109,18 @@ def state_matrix(events: DataFrame, states=PIPELINE_STATES, names=None, pick: st
     return ev.groupBy(ID).agg(*aggs)
 
 
+def distinct_names(names: list[str]) -> list[str]:
+    """The names, where one equals an earlier one but for case with the first free number from 2 on behind it."""
+    given, taken, out = {n.lower() for n in names}, set(), []
+    for name in names:
+        new, k = name, 2
+        while new.lower() in taken or (k > 2 and new.lower() in given):
+            new, k = f"{name}_{k}", k + 1
+        taken.add(new.lower())
+        out.append(new)
+    return out
+
+
 def state_timeline(events: DataFrame) -> DataFrame:
     """All entry times of each state of each run, in recorded order.
 
