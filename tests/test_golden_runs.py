@@ -187,6 +187,15 @@ def test_matrix_over_states_found_and_first_recorded(spark):
         ev.state_matrix(e, pick="last")
 
 
+def test_matrix_of_states_that_differ_in_case_alone(spark, scratch):
+    states = ["DONE", "Done", "done", "done_2", "ID"]
+    e = spark.createDataFrame([("a", "a.json", i, s, i) for i, s in enumerate(states)], EVENT_SCHEMA)
+    ev.state_matrix(e, states=None).write.parquet(f"{scratch}/matrix")
+    found = spark.read.parquet(f"{scratch}/matrix")
+    assert found.columns == ["id", "DONE", "Done_3", "ID_2", "done_4", "done_2"]
+    assert [tuple(r) for r in found.collect()] == [("a", 0, 1, 4, 2, 3)]
+
+
 def test_ordered_report_is_in_order(spark):
     rows = ranking.order_report(
         ranking.top_per_step(steps.step_durations(complete_runs(spark)), "slowest", 5).repartition(5), "slowest").collect()
