@@ -38,6 +38,31 @@ def test_dedup_keeps_one_row_with_earliest_arrival(spark, scratch):
     assert rows[("r1", "r1.json", 2, "PRE_PROCESSING")] == T0 + dt.timedelta(seconds=4)
 
 
+def test_dedup_appends_each_event_once(spark, scratch):
+    # Made-up events: copies within a batch, in later batches, and one that carries an earlier arrival.
+    waves = [[ev(0, "NEW", 1_000, 5), ev(0, "NEW", 1_000, 6), ev(1, None, None, 5)],
+             [ev(0, "NEW", 1_000, 9), ev(1, None, None, 7), ev(2, "NEW", -(10 ** 17), 8)],
+             [ev(0, "NEW", 1_000, 2), ev(2, "NEW", -(10 ** 17), 9)]]
+    for wave in waves:
+        spark.createDataFrame(wave, jobs.STATE_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(jobs.STATE_EVENT_SCHEMA).parquet(f"{scratch}/in")
+        jobs.start_event_dedup(stream, f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination()
+    logged = spark.read.parquet(f"{scratch}/out/events").select("seq", "received_at").collect()
+    assert sorted((r.seq, (r.received_at - T0).seconds) for r in logged) == [(0, 2), (0, 5), (1, 5), (2, 8)]
+    kept = jobs.deduplicated_events(spark, f"{scratch}/out").collect()
+    assert sorted((r.seq, (r.received_at - T0).seconds) for r in kept) == [(0, 2), (1, 5), (2, 8)]
+
+
+def test_jobs_hold_no_state_that_grows_with_the_events(spark, scratch):
+    spark.createDataFrame(WAVE_1, jobs.STATE_EVENT_SCHEMA).write.parquet(f"{scratch}/in")
+    for start in (jobs.start_event_dedup, jobs.start_processing_span, jobs.start_step_stats, jobs.start_late_event_monitor):
+        stream = spark.readStream.schema(jobs.STATE_EVENT_SCHEMA).parquet(f"{scratch}/in")
+        root = f"{scratch}/{start.__name__}"
+        query = start(stream, f"{root}/out", f"{root}/ck", available_now=True)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+
+
 def test_span_takes_the_earliest_start_seen(spark, scratch):
     out = run_waves(spark, scratch, jobs.start_processing_span)
     spans = {r.id: (r.start_ms, r.end_ms, r.span_ms) for r in jobs.processing_span_table(spark, out).collect()}
