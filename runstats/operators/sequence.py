@@ -4,11 +4,12 @@ The events of one ``(id, source)`` pair are a file's events; their order is
 ``seq``, then ``utcTimeStamp``, then ``state``.  Nothing crosses files or
 runs.  Results over several files of a run are added per run afterwards.
 
-Exact copies are removed first, by an aggregation that collapses copies
-map-side, so even a very large group of copies is reduced before any
-shuffle.  Order-dependent windows then run per *segment*: a file is cut into
-segments of ``2 ** SEGMENT_BITS`` consecutive positions (``seq >> SEGMENT_BITS``)
-and the window is partitioned by ``(id, source, segment)``.  What a window
+Order-dependent windows run per *segment*: a file is cut into segments of
+``2 ** SEGMENT_BITS`` consecutive positions (``seq >> SEGMENT_BITS``) and the
+window is partitioned by ``(id, source, segment)``.  Events are first gathered
+as one set per segment.  That removes exact copies map-side, so even a very
+large group of copies is reduced before any shuffle, names the file once for
+all its events, and leaves them where the windows need them.  What a window
 needs from earlier segments (the previous event, the latest start, how many
 occurrences came before) is taken from a one-row-per-segment summary, so a
 single file holding a large share of all events is spread over many tasks.
@@ -38,8 +39,9 @@ def _order_key() -> Column:
 def file_events(events: DataFrame) -> DataFrame:
     """Valid, de-duplicated events that have a run, a file and a position, with their file segment."""
     ev = valid_events(events).where(F.col(ID).isNotNull() & F.col(SOURCE).isNotNull() & F.col(SEQ).isNotNull())
-    ev = ev.select(*EVENT_COLUMNS).dropDuplicates(list(EVENT_COLUMNS))
-    return ev.withColumn(SEGMENT, F.shiftright(F.col(SEQ), SEGMENT_BITS))
+    segments = ev.groupBy(ID, SOURCE, F.shiftright(F.col(SEQ), SEGMENT_BITS).alias(SEGMENT)).agg(
+        F.collect_set(_order_key()).alias("_events"))
+    return segments.select(ID, SOURCE, SEGMENT, F.inline("_events")).select(*EVENT_COLUMNS, SEGMENT)
 
 
 def _segment_window(*extra) -> Window:
