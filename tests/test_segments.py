@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from runstats.operators import sequence
 
@@ -49,3 +50,10 @@ def test_occurrences(long_files):
         n[k] = n.get(k, 0) + 1
         want.append(r + (n[k],))
     assert sorted(tuple(r) for r in sequence.occurrences(df).collect()) == sorted(want)
+
+
+def test_events_are_shuffled_once_for_their_neighbours(spark):
+    events = spark.createDataFrame([("a", "a.json", 0, "NEW", 1)], "id string, source string, seq long, state string, utcTimeStamp long")
+    local = sequence.file_events(events).withColumn("_n", F.row_number().over(sequence._segment_window()))
+    plan = local._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
