@@ -111,6 +111,16 @@ def test_repeated_bytes_are_removed(frame, corpus, most_stretches):
         (i, *kept(t)) for (i, _), t in zip(corpus, texts))
 
 
+@pytest.mark.parametrize("most_stretches", [1, 1 << 12])
+def test_repeated_strings_of_another_size(frame, corpus, most_stretches):
+    out = repeated_text.without_repeats(frame(corpus), most_stretches=most_stretches, size=100).collect()
+    texts = [(t or "").encode() for _, t in corpus]
+    count = Counter(t[i:i + 100] for t in texts for i in range(len(t) - 99))
+    gone = [sorted({i + k for i in range(len(t) - 99) if count[t[i:i + 100]] > 1 for k in range(100)}) for t in texts]
+    assert by_row((r.doc_id, [k for s in r.removed_spans for k in range(s.start, s.stop)]) for r in out) == by_row(
+        (i, g) for (i, _), g in zip(corpus, gone))
+
+
 def test_token_counts_match_library(frame, corpus, tokenizers):
     import sentencepiece
 

@@ -25,6 +25,15 @@ def test_stages_keep_one_of_each_text(spark, frame):
     assert {r.doc_id for r in corpus_pipeline.pack(spark, docs, "").collect()} == {0, 1, 2, 3, 20, 21}
 
 
+def test_short_passages_are_removed(spark, frame):
+    passage = prose(50, 55, 10**6)
+    assert corpus_pipeline.PASSAGE_BYTES < len(passage) < 400
+    own = [prose(60 + i, 90, 10**6) for i in range(3)]
+    docs = frame([(0, f"{own[0]} {passage}"), (1, f"{passage} {own[1]}"), (2, own[2])])
+    texts = {r.doc_id: r.text.strip() for r in corpus_pipeline.repeated_passages(spark, docs, "").collect()}
+    assert texts == dict(enumerate(own))
+
+
 def test_near_copy_leaves_other_text_of_its_id(spark, frame):
     first, other, third = (prose(i, 150, 10**6) for i in range(3))
     rows = [(1, first), (5, changed(first, 1, 0.01)), (5, other), (7, changed(other, 2, 0.01)), (8, third)]
