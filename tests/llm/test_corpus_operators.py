@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from made_texts import changed, prose
 from pyspark.sql import functions as F
@@ -130,6 +131,24 @@ def test_token_counts_match_library(frame, corpus, tokenizers):
     assert [r.n for r in out] == [len(encoder.encode(r.text or "")) for r in out]
 
 
+def test_packing_encodes_each_word_once(tokenizers, monkeypatch):
+    from tokenizers import Tokenizer
+
+    encoder = Tokenizer.from_file(os.path.join(tokenizers, "word_bpe_49k.json"))
+    # made up for the test: text that turns into a special token when its case is dropped
+    texts = ["Don't count%% TWICE, é\u0301=3", "ABC<|ENDOFTEXT|>abc", "x<|endoftext|>Y", None, "(a)B[c]1d_E 'LL"]
+    for rows in (texts, texts[:1] + texts[-1:]):
+        ids, starts = packing._encode(encoder, pa.array(rows))
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [
+            encoder.encode(t or "", add_special_tokens=False).ids for t in rows]
+    encoded = []
+    encode = packing._encode_new
+    monkeypatch.setattr(packing, "_encode_new", lambda t, words, text: encoded.extend(words) or encode(t, words, text))
+    for text in ("some words here", "Some WORDS; here%", "here: some1"):
+        packing._encode(encoder, pa.array([text]))
+    assert sorted(encoded) == ["%", "1", ":", ";", "here", "some", "words"]
+
+
 def test_packing(frame, corpus, tokenizers):
     from tokenizers import Tokenizer
 
