@@ -44,6 +44,21 @@ def file_events(events: DataFrame) -> DataFrame:
     return segments.select(ID, SOURCE, SEGMENT, F.inline("_events")).select(*EVENT_COLUMNS, SEGMENT)
 
 
+def file_segments(events: DataFrame) -> DataFrame:
+    """One row per file segment: its events as the set ``_events``, and whether the file is ``_long``, that is has others.
+
+    Each segment but number 0 also sends number 0 a mark, so long files are
+    told in the aggregation that gathers the events, without a second one.
+    """
+    ev = valid_events(events).where(F.col(ID).isNotNull() & F.col(SOURCE).isNotNull() & F.col(SEQ).isNotNull())
+    segment, event = F.shiftright(F.col(SEQ), SEGMENT_BITS), _order_key()
+    first = F.lit(0).cast("bigint")
+    row = lambda segment, event, is_long: F.struct(segment.alias(SEGMENT), event.alias("_event"), F.lit(is_long).alias("_long"))
+    marked = ev.select(ID, SOURCE, F.inline(F.when(segment == 0, F.array(row(segment, event, False))).otherwise(
+        F.array(row(segment, event, True), row(first, F.when(segment == 0, event), True)))))
+    return marked.groupBy(ID, SOURCE, SEGMENT).agg(F.collect_set("_event").alias("_events"), F.bool_or("_long").alias("_long"))
+
+
 def _segment_window(*extra) -> Window:
     return Window.partitionBy(ID, SOURCE, *extra, SEGMENT).orderBy(*file_order())
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from runstats.functions import label_from_column
 from runstats.model import DEFAULT_MODEL, StepModel
 from runstats.operators.events import ID, SEQ, SOURCE, STATE, TS, first_events, state_matrix, valid_events
-from runstats.operators.sequence import occurrences
+from runstats.operators.sequence import file_segments, occurrences
 
 def step_durations_wide(events: DataFrame, model: StepModel = DEFAULT_MODEL) -> DataFrame:
     """One row per run and one duration column per step, named ``FROM____TO``."""
@@ -88,23 +88,51 @@ def aligned_durations(events: DataFrame, model: StepModel | DataFrame = DEFAULT_
     """Pair the j-th occurrence of a step's to-state with the j-th of its from-state, per file.
 
     ``model`` is a :class:`StepModel` or a frame of ``(step_no, step,
-    from_state, to_state)``.  Occurrences are numbered per ``(id, source,
-    state)`` in file order.  Each event is tagged with the steps it starts or
-    ends, and one aggregation on ``(id, source, step_no, occurrence)`` puts
-    the two ends of every pair side by side; an occurrence without a partner
-    gives no row.  No pair is formed across files or runs.
+    from_state, to_state)``.  An ordinary file is one row with its events, so
+    its pairs are formed in place and the events are shuffled once.  Long
+    files are paired by :func:`_aligned_in_long_files`.  An occurrence without
+    a partner gives no row.  No pair is formed across files or runs.
     """
     if isinstance(model, StepModel):
+        listed = F.array(*[F.struct(F.lit(s.step_no).alias("step_no"), F.lit(s.label).alias("step"),
+                                    F.lit(s.from_state).alias("from_state"), F.lit(s.to_state).alias("to_state"))
+                           for s in model.steps])
         # A literal model is a short list: broadcasting it is bounded by its length.
         steps = F.broadcast(model.to_frame(events.sparkSession))
     else:
-        # A derived step list is left to the planner, which broadcasts it
-        # only after checking its size.
+        # A derived step list reaches the files as one value within the query.
         steps = model.select("step_no", "step", "from_state", "to_state")
-    ends = steps.select("step_no", "step", F.col("from_state").alias(STATE), F.lit(0).alias("_end")).unionByName(
-        steps.select("step_no", "step", F.col("to_state").alias(STATE), F.lit(1).alias("_end")))
-    occ = occurrences(events).select(ID, SOURCE, STATE, TS, "occurrence")
-    tagged = occ.join(ends, STATE)
+        listed = steps.agg(F.collect_list(F.struct(*steps.columns)).alias("_steps")).scalar()
+    segments = file_segments(events)
+    files = segments.where(~F.col("_long")).select(ID, SOURCE, F.sort_array("_events").alias("_e"))
+    states = F.array_distinct(F.col("_e")[STATE])
+    times = F.transform(states, lambda s: F.transform(F.filter("_e", lambda e: e[STATE] == s), lambda e: e[TS]))
+    files = files.select(ID, SOURCE, F.map_from_arrays(states, times).alias("_times"))
+    both = files.select(ID, SOURCE, "_times", F.inline(listed)).select(
+        ID, SOURCE, "step_no", "step", F.try_element_at("_times", F.col("from_state")).alias("_from"),
+        F.try_element_at("_times", F.col("to_state")).alias("_to"))
+    both = both.where(F.col("_from").isNotNull() & F.col("_to").isNotNull())
+    # the longer list's occurrences without a partner end in NULL
+    gaps = F.zip_with("_from", "_to", lambda a, b: b - a)
+    pairs = both.select(ID, SOURCE, "step_no", "step", F.posexplode(gaps).alias("_at", "duration_ms"))
+    pairs = pairs.where(F.col("duration_ms").isNotNull()).select(
+        ID, SOURCE, F.col("step_no").cast("int"), "step", (F.col("_at") + 1).alias("occurrence"), "duration_ms")
+    rest = segments.where("_long").select(ID, SOURCE, F.inline("_events"))
+    return pairs.unionByName(_aligned_in_long_files(rest, steps))
+
+
+def _aligned_in_long_files(events: DataFrame, steps: DataFrame) -> DataFrame:
+    """The pairs of :func:`aligned_durations` in files of any length, which no task holds whole.
+
+    Occurrences are numbered per ``(id, source, state)`` in file order.  Each
+    event is tagged with the steps it starts or ends, and one aggregation on
+    ``(id, source, step_no, occurrence)`` puts the two ends of every pair side
+    by side.
+    """
+    ends = steps.select("step_no", "step", F.inline(F.array(
+        F.struct(F.col("from_state").alias(STATE), F.lit(0).alias("_end")),
+        F.struct(F.col("to_state").alias(STATE), F.lit(1).alias("_end")))))
+    tagged = occurrences(events).select(ID, SOURCE, STATE, TS, "occurrence").join(ends, STATE)
     pairs = tagged.groupBy(ID, SOURCE, "step_no", "step", "occurrence").agg(
         F.min(F.when(F.col("_end") == 0, F.col(TS))).alias("_from"),
         F.min(F.when(F.col("_end") == 1, F.col(TS))).alias("_to"))

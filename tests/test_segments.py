@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from runstats.operators import sequence
+from runstats.model import StepModel
+from runstats.operators import sequence, steps
 
 STATES = ["PRE_PROCESSING", "PIPELINE_FINISHED", "NEW", "OCR_FINISHED"]
 
@@ -57,3 +58,29 @@ def test_events_are_shuffled_once_for_their_neighbours(spark):
     local = sequence.file_events(events).withColumn("_n", F.row_number().over(sequence._segment_window()))
     plan = local._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_aligned_durations(long_files):
+    df, ev = long_files
+    df = df.union(df.sparkSession.createDataFrame(  # made-up short files beside the long ones
+        [("id0", "short.json", i, STATES[i % 2], 10 * i) for i in range(3)], df.schema))
+    ev = ev + [("id0", "short.json", i, STATES[i % 2], 10 * i) for i in range(3)]
+    times = {}
+    for r in ev:
+        times.setdefault((r[0], r[1], r[3]), []).append(r[4])
+    want = sorted((i, f, 1, j + 1, b - a) for i, f, s in times if s == STATES[0]
+                  for j, (a, b) in enumerate(zip(times[i, f, s], times.get((i, f, STATES[1]), []))))
+    got = steps.aligned_durations(df, StepModel.from_pairs([(STATES[0], STATES[1])])).drop("step").collect()
+    assert sorted(tuple(r) for r in got) == want
+
+
+def test_short_files_are_shuffled_once_for_their_aligned_durations(spark):
+    # made-up files
+    rows = [(f"id{f}", f"{f}.json", i, s, i) for f in range(50) for i, s in enumerate(STATES)]
+    df = spark.createDataFrame(rows, "id string, source string, seq long, state string, utcTimeStamp long")
+    segments = sequence.file_segments(df)
+    assert segments.count() == 50 and segments.where("_long").isEmpty()
+    found = steps.aligned_durations(df, StepModel.from_pairs([(STATES[0], STATES[1])]))
+    branches = found._jdf.queryExecution().optimizedPlan().children()
+    first = branches.apply(0).toString()
+    assert first.count("Aggregate [") == 1 and "Join" not in first and "Window" not in first
