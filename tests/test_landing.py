@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 from runstats.plans.landing import land_run_files
 from runstats.plans.reports import run_reports
@@ -47,6 +48,14 @@ def test_folder_read_takes_only_visible_json_names(spark, scratch):
     assert sorted(r.path.rsplit("/", 1)[1] for r in files.collect()) == sorted(CASES)
 
 
+def test_folder_read_opens_each_file_once(spark, scratch):
+    files = landed.read_landed_files(spark, write_folder(scratch))
+    scans = re.findall(r"FileScan (\w+).*ReadSchema: (\S*)", files._jdf.queryExecution().sparkPlan().toString())
+    # the second scan only tells which files have bytes; binary files need not be opened for that
+    assert [kind for kind, _ in scans] == ["binaryFile"] * 2
+    assert sum("content" in schema for _, schema in scans) == 1
+
+
 def test_file_statuses(spark, scratch):
     files = landed.read_landed_files(spark, write_folder(scratch))
     audit = {r.source.rsplit("/", 1)[1]: (r.status, r.n_events)
