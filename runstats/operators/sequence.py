@@ -70,8 +70,23 @@ def _segments_before(*extra) -> Window:
 
 
 def _followers(events: DataFrame) -> DataFrame:
-    """Each event that has a predecessor in its file, with the predecessor's state and instant ``_prev``."""
-    ev = file_events(events)
+    """Each event that has a predecessor in its file, with the predecessor's state and instant ``_prev``.
+
+    An ordinary file's events are in one row already, so they are put in order
+    there and no task sorts all of its events at once.
+    """
+    segments = file_segments(events)
+    files = segments.where(~F.col("_long")).select(ID, SOURCE, F.sort_array("_events").alias("_e"))
+    pairs = F.transform("_e", lambda e, i: F.struct(
+        e[SEQ].alias(SEQ), e[STATE].alias(STATE), e[TS].alias(TS),
+        F.get("_e", i - 1)[STATE].alias("from_state"), F.get("_e", i - 1)[TS].alias("_prev")))
+    near = files.select(ID, SOURCE, F.inline(pairs)).where(F.col("_prev").isNotNull())
+    rest = segments.where("_long").select(ID, SOURCE, SEGMENT, F.inline("_events"))
+    return near.unionByName(_followers_in_long_files(rest))
+
+
+def _followers_in_long_files(ev: DataFrame) -> DataFrame:
+    """The rows of :func:`_followers` in files of several segments, which no task holds whole."""
     w = _segment_window()
     local = ev.select(ID, SOURCE, SEQ, STATE, TS, SEGMENT,
                       F.lag(STATE).over(w).alias("from_state"), F.lag(TS).over(w).alias("_prev"))

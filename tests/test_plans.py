@@ -80,3 +80,11 @@ def test_copies_collapse_before_the_first_shuffle(spark):
                 break
             passed.append(op)
         assert any("Aggregate" in op for op in passed), passed
+
+
+def test_neighbours_of_ordinary_files_need_no_window(spark):
+    """Only files of several segments are sorted for a window; the others are put in order in their own row."""
+    p = runs.transitions(spark, f"{data_dir()}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    ordinary, long = p.split("\n:- ", 1)[1].split("\n+- ", 1)
+    assert "sort_array" in ordinary and "Window" not in ordinary
+    assert "Window" in long
